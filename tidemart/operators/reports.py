@@ -18,7 +18,9 @@ from tidemart.functions.text import highlight, query_tokens, tokens
 from tidemart.functions.timefmt import date_text, datetime_date
 from tidemart.functions.lenient import integer_or_null
 from tidemart.operators.dau import with_day_hour
+from tidemart.operators.keyed import keep_first
 from tidemart.operators.search import match_queries, search_lines
+from tidemart.session import materialize
 
 AMOUNT = T.DecimalType(28, 2)
 
@@ -317,6 +319,20 @@ def _distinct_searches(calls: DataFrame) -> DataFrame:
     return calls.where(F.col("day").isNotNull() & (F.size("q") > 0)).select("day", "q").distinct()
 
 
+def _requested_lines(wide: DataFrame, searches: DataFrame) -> DataFrame:
+    """Wide rows of the days the searches ask about, keyed for search, written once.
+
+    The request reports read these rows several times (posting lists, token checks,
+    attributes), so they are materialised instead of recomputing the wide table each time.
+    """
+    days = searches.select(F.col("day").alias("create_date")).distinct()
+    lines = wide.join(days, "create_date", "left_semi").select(
+        "detail_id", F.col("create_date").alias("day"), tokens(F.col("sku_name")).alias("tokens"),
+        "sku_name", "user_gender", "user_age", "split_total_amount",
+    )
+    return materialize(lines)
+
+
 def _qkey(q: Column) -> Column:
     # Tokens never contain spaces, so the joined text identifies the token set.
     return F.array_join(q, " ")
@@ -325,7 +341,8 @@ def _qkey(q: Column) -> Column:
 def search_request_totals(requests: DataFrame, wide: DataFrame) -> DataFrame:
     """For every keyword call, the number of its day's lines matching its search text."""
     calls = _search_calls(requests, ["detailByItem", "statsByItem"])
-    matches = match_queries(search_lines(wide), _distinct_searches(calls))
+    searches = _distinct_searches(calls)
+    matches = match_queries(_requested_lines(wide, searches), searches)
     counts = matches.groupBy("day", _qkey(F.col("q")).alias("qkey")).agg(F.count(F.lit(1)).alias("n"))
     keyed = calls.select("request_id", "day", _qkey(F.col("q")).alias("qkey"))
     return keyed.join(counts, ["day", "qkey"], "left").select(
@@ -339,9 +356,10 @@ def stats_requests(requests: DataFrame, wide: DataFrame) -> DataFrame:
     Any ``dim`` other than exactly 'gender' or 'age' gives no rows.
     """
     calls = _search_calls(requests, ["statsByItem"]).where(F.col("dim").isin("gender", "age"))
-    matches = match_queries(search_lines(wide), _distinct_searches(calls))
-    attrs = wide.select("detail_id", "user_gender", "user_age", "split_total_amount")
-    rows = matches.join(attrs, "detail_id").withColumn("qkey", _qkey(F.col("q")))
+    searches = _distinct_searches(calls)
+    lines = _requested_lines(wide, searches)
+    attrs = lines.select("detail_id", "user_gender", "user_age", "split_total_amount")
+    rows = materialize(match_queries(lines, searches).join(attrs, "detail_id").withColumn("qkey", _qkey(F.col("q"))))
     rank = Window.partitionBy("day", "qkey").orderBy(F.desc("lines"), F.asc("k"))
 
     def top(key: Column) -> DataFrame:
@@ -380,8 +398,10 @@ def detail_requests(requests: DataFrame, wide: DataFrame) -> DataFrame:
     deepest = calls.agg(F.max(F.col("page_no").cast("long") * F.col("page_size")).alias("d")).first()["d"]
     if deepest is None:
         deepest = 0
-    matches = match_queries(search_lines(wide), _distinct_searches(calls))
-    names = wide.select("detail_id", "sku_name", F.size(tokens(F.col("sku_name"))).alias("n_tokens"))
+    searches = _distinct_searches(calls)
+    lines = _requested_lines(wide, searches)
+    matches = match_queries(lines, searches)
+    names = lines.select("detail_id", "sku_name", F.size("tokens").alias("n_tokens"))
     ranked = (
         matches.join(names, "detail_id")
         .withColumn("qkey", _qkey(F.col("q")))
@@ -402,3 +422,103 @@ def detail_requests(requests: DataFrame, wide: DataFrame) -> DataFrame:
         "detail_id",
         highlight(F.col("sku_name"), F.col("q")).alias("sku_name"),
     )
+
+
+# ---- purpose-built dashboard tiles -------------------------------------------------------
+
+SKU_TABLE = "sku_info"
+TRADEMARK_TABLE = "base_trademark"
+PAYMENT_ROUTE = "DWD_PAYMENT_INFO_I_1018"
+CART_ADD = "cart_add"
+
+
+def sales_by_catalog_level(wide: DataFrame, dims: DataFrame) -> DataFrame:
+    """Line sales per header day at three catalog levels: category3, spu and trademark.
+
+    Each wide row is attributed to its sku's category, product family and trademark (from
+    the current ``sku_info`` and ``base_trademark`` dimension rows); a sku missing from the
+    dimension counts under a null key. ``name`` is the trademark name for trademarks.
+    """
+    sku = F.from_json(F.col("data"), "struct<spu_id:string,category3_id:string,tm_id:string>")
+    skus = dims.where(F.col("table_name") == SKU_TABLE).select(
+        F.col("id").alias("sku_id"),
+        integer_or_null(sku["spu_id"]).alias("spu_id"),
+        integer_or_null(sku["category3_id"]).alias("category3_id"),
+        integer_or_null(sku["tm_id"]).alias("tm_id"),
+    )
+    marks = dims.where(F.col("table_name") == TRADEMARK_TABLE).select(
+        F.col("id").alias("tm_id"), F.from_json(F.col("data"), "struct<tm_name:string>")["tm_name"].alias("tm_name")
+    )
+    lines = wide.select("create_date", "order_id", "sku_id", "split_total_amount").join(skus, "sku_id", "left")
+    lines = lines.join(marks, "tm_id", "left")
+    levels = F.array(
+        F.struct(F.lit("category3").alias("level"), F.col("category3_id").cast("string").alias("key"), F.lit(None).cast("string").alias("name")),
+        F.struct(F.lit("spu").alias("level"), F.col("spu_id").cast("string").alias("key"), F.lit(None).cast("string").alias("name")),
+        F.struct(F.lit("trademark").alias("level"), F.col("tm_id").cast("string").alias("key"), F.col("tm_name").alias("name")),
+    )
+    exploded = lines.select("create_date", "order_id", "split_total_amount", F.explode(levels).alias("l")).select(
+        "create_date", "order_id", "split_total_amount", "l.level", "l.key", "l.name"
+    )
+    per_order = exploded.groupBy("create_date", "level", "key", "order_id").agg(
+        F.max("name").alias("name"), F.sum("split_total_amount").alias("amount"), F.count(F.lit(1)).alias("lines")
+    )
+    return per_order.groupBy("create_date", "level", "key").agg(
+        F.max("name").alias("name"),
+        F.sum("amount").cast(AMOUNT).alias("amount"),
+        F.sum("lines").cast(T.LongType()).alias("lines"),
+        F.count(F.lit(1)).alias("orders"),
+    )
+
+
+def payments(facts: DataFrame) -> DataFrame:
+    """Payment inserts, one row per payment id (smallest ``seq``): day, user and amount."""
+    d = F.from_json(F.col("data"), "struct<id:string,user_id:string,order_id:string,total_amount:string,create_time:string>")
+    rows = facts.where(F.col("route") == PAYMENT_ROUTE).select(
+        "seq",
+        integer_or_null(d["id"]).alias("id"),
+        integer_or_null(d["user_id"]).alias("user_id"),
+        integer_or_null(d["order_id"]).alias("order_id"),
+        F.coalesce(d["total_amount"].try_cast(T.DecimalType(18, 2)), F.lit(0).cast(T.DecimalType(18, 2))).alias("amount"),
+        datetime_date(d["create_time"]).alias("day"),
+    ).where(F.col("id").isNotNull())
+    return keep_first(rows, ["id"], ["seq"], ["user_id", "order_id", "amount", "day"])
+
+
+def paying_users(facts: DataFrame) -> DataFrame:
+    """Distinct paying users, payments and paid amount per day of payment."""
+    per_user = payments(facts).groupBy("day", "user_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount")
+    )
+    return per_user.groupBy("day").agg(
+        F.count_if(F.col("user_id").isNotNull()).alias("paying_users"),
+        F.sum("n").cast(T.LongType()).alias("payments"),
+        F.sum("amount").cast(AMOUNT).alias("amount"),
+    )
+
+
+def action_funnel(visits: DataFrame, actions: DataFrame, headers: DataFrame, paid: DataFrame) -> DataFrame:
+    """Per UTC day: active devices, devices that added to cart, users who ordered, users who paid.
+
+    Visits and cart adds count devices (``mid``); orders and payments count buyers
+    (``user_id``), by the header's and the payment's creation day.
+    """
+    visitors = visits.groupBy("dt").agg(F.count(F.lit(1)).alias("visitors"))
+    carts = (
+        with_day_hour(actions.where(F.col("action_id") == CART_ADD)).select("dt", "mid").distinct()
+        .groupBy("dt").agg(F.count(F.lit(1)).alias("cart_devices"))
+    )
+    buyers = (
+        headers.select(datetime_date(F.col("create_time")).alias("dt"), "user_id")
+        .where(F.col("user_id").isNotNull()).distinct()
+        .groupBy("dt").agg(F.count(F.lit(1)).alias("ordering_users"))
+    )
+    payers = (
+        paid.select(F.col("day").alias("dt"), "user_id").where(F.col("user_id").isNotNull()).distinct()
+        .groupBy("dt").agg(F.count(F.lit(1)).alias("paying_users"))
+    )
+    joined = visitors.join(carts, "dt", "full_outer").join(buyers, "dt", "full_outer").join(payers, "dt", "full_outer")
+    return joined.select(
+        "dt",
+        *[F.coalesce(F.col(c), F.lit(0)).cast(T.LongType()).alias(c)
+          for c in ("visitors", "cart_devices", "ordering_users", "paying_users")],
+    )

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tidemart import schemas
 from tidemart.functions.timefmt import as_date
+from tidemart.session import materialize
 from tidemart.operators import cdc, dau, dimensions, logs, orders, reports, search
 from tidemart.sources import tables
 
@@ -89,7 +90,8 @@ class Warehouse:
 
     @property
     def current_dimensions(self) -> DataFrame:
-        return self._once("dims", lambda: self.dimensions())
+        """Current dimension rows, written once: users and provinces both read them."""
+        return self._once("dims", lambda: materialize(self.dimensions()))
 
     @property
     def dimension_versions(self) -> DataFrame:
@@ -550,3 +552,24 @@ def detail_report_requests(spark: SparkSession, root: str) -> DataFrame:
     """Pages for every logged paged search call."""
     w = Warehouse(spark, root)
     return reports.detail_requests(w.requests, w.wide)
+
+
+# ---- queries: purpose-built dashboard tiles ------------------------------------------------
+
+
+def sales_by_catalog_level(spark: SparkSession, root: str) -> DataFrame:
+    """Line sales per day by product category, product family and trademark."""
+    w = Warehouse(spark, root)
+    return reports.sales_by_catalog_level(w.wide, w.current_dimensions)
+
+
+def paying_users(spark: SparkSession, root: str) -> DataFrame:
+    """Paying users, payments and paid amount per day."""
+    return reports.paying_users(Warehouse(spark, root).facts)
+
+
+def action_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Visit to cart to order to payment, per day."""
+    w = Warehouse(spark, root)
+    actions = logs.log_actions(w.parsed_log)
+    return reports.action_funnel(w.first_visits, actions, w.headers, reports.payments(w.facts))

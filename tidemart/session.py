@@ -18,6 +18,8 @@ from pyspark.sql import SparkSession
 #    partitions, and turns a join into a broadcast only after measuring the smaller side.
 #  * Static (estimate-based) broadcasts are off: a side is broadcast only once its real
 #    size is known.
+#  * Streaming state (the order join) lives in RocksDB with changelog checkpoints, so it
+#    spills to local disk instead of filling the executor heap.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -26,6 +28,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -67,3 +72,16 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job``; nothing else writes there."""
     return work_dir(spark, job, uuid.uuid4().hex)
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and read it back with a cut lineage.
+
+    Used where one derived table feeds several branches of a plan (dimensions, the lines
+    of the days a batch of reports asks about), so it is computed once, and where a lost
+    executor must not force recomputing the whole upstream plan. Never a local checkpoint.
+    """
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(work_dir(df.sparkSession, "lineage"))
+    return df.checkpoint(eager=True)

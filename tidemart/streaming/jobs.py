@@ -199,7 +199,7 @@ def build_dau(
                 ).drop("_held")
             else:
                 visits_new = visits
-            dims = dimension_source()
+            dims = dimension_source().persist(StorageLevel.MEMORY_AND_DISK)
             users = dimensions.user_dim(dims, as_of)
             provinces = dimensions.province_dim(dims)
             rows = dau.enrich_visits(visits_new, users, provinces).select(*schemas.DAU_WIDE_COLUMNS, "value")
@@ -208,6 +208,7 @@ def build_dau(
                 upsert_first(spark, rows, table, ["dt", "mid"], "dt", ["ts", "value"], f"{table}_staging")
             finally:
                 rows.unpersist()
+                dims.unpersist()
         finally:
             visits.unpersist()
 
@@ -313,19 +314,30 @@ def build_order_wide(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        head = batch.select(*[F.col(f"h_{c}").alias(c) for c in headers.columns])
-        line = batch.select(*[F.col(f"l_{c}").alias(c) for c in lines.columns], F.col("h_seq").alias("_header_seq"))
-        dims = dimension_source()
-        enriched = orders.enrich_headers(head.dropDuplicates(["id", "seq"]), dimensions.user_dim(dims, as_of),
-                                         dimensions.province_dim(dims))
-        wide = orders.wide_rows(line, enriched.withColumnRenamed("seq", "_hseq"))
-        keyed = line.select(F.col("id").alias("detail_id"), F.col("seq").alias("line_seq"), "_header_seq")
-        rows = wide.join(keyed, "detail_id").withColumnRenamed("_header_seq", "header_seq")
-        rows = rows.dropDuplicates(["detail_id", "line_seq", "header_seq"]).persist(StorageLevel.MEMORY_AND_DISK)
+        # The batch is the output of a stateful join; compute it once.
+        pairs = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        dims = dimension_source().persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            upsert_first(spark, rows, table, ["detail_id"], "create_date", ["line_seq", "header_seq"], f"{table}_staging")
+            # One row per (line copy, header copy): the header copy with the smallest seq
+            # supplies the header side, the line copy with the smallest seq the line side.
+            best = pairs.groupBy("l_id").agg(F.min(F.struct("l_seq", "h_seq")).alias("_k"))
+            chosen = pairs.join(best, (pairs["l_id"] == best["l_id"]) & (pairs["l_seq"] == best["_k.l_seq"])
+                                & (pairs["h_seq"] == best["_k.h_seq"]), "left_semi")
+            head = chosen.select(*[F.col(f"h_{c}").alias(c) for c in headers.columns]).dropDuplicates(["id"])
+            line = chosen.select(*[F.col(f"l_{c}").alias(c) for c in lines.columns],
+                                 F.col("h_seq").alias("header_seq"))
+            enriched = orders.enrich_headers(head, dimensions.user_dim(dims, as_of), dimensions.province_dim(dims))
+            wide = orders.wide_rows(line, enriched)
+            keyed = line.select(F.col("id").alias("detail_id"), F.col("seq").alias("line_seq"), "header_seq")
+            rows = wide.join(keyed, "detail_id").persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                upsert_first(spark, rows, table, ["detail_id"], "create_date", ["line_seq", "header_seq"],
+                             f"{table}_staging")
+            finally:
+                rows.unpersist()
         finally:
-            rows.unpersist()
+            dims.unpersist()
+            pairs.unpersist()
 
     return _start(joined, handle, checkpoint, "order_wide", once)
 
