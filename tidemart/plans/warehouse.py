@@ -46,7 +46,7 @@ class Warehouse:
 
     @property
     def parsed_log(self) -> DataFrame:
-        return self._once("parsed_log", lambda: logs.parse_log(tables.app_log(self.spark, self.root)))
+        return self._once("parsed_log", lambda: logs.parse_log(tables.spread(tables.app_log(self.spark, self.root))))
 
     @property
     def pages(self) -> DataFrame:
@@ -65,7 +65,7 @@ class Warehouse:
 
     @property
     def parsed_changes(self) -> DataFrame:
-        return self._once("parsed_changes", lambda: cdc.parse_changes(tables.db_changes(self.spark, self.root)))
+        return self._once("parsed_changes", lambda: cdc.parse_changes(tables.spread(tables.db_changes(self.spark, self.root))))
 
     @property
     def normalized_changes(self) -> DataFrame:

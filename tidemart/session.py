@@ -75,13 +75,14 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 
 def materialize(df):
-    """Write ``df`` once to the shared checkpoint folder and read it back with a cut lineage.
+    """Write ``df`` once as a Parquet table in the shared folder and read it back.
 
     Used where one derived table feeds several branches of a plan (dimensions, the lines
-    of the days a batch of reports asks about), so it is computed once, and where a lost
-    executor must not force recomputing the whole upstream plan. Never a local checkpoint.
+    of the days a batch of reports asks about): it is computed once, and the read-back
+    has no lineage, so a lost executor never forces recomputing the upstream plan. This
+    is a single computation, unlike an RDD checkpoint of an uncached plan.
     """
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(work_dir(df.sparkSession, "lineage"))
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = work_dir(spark, "tables", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

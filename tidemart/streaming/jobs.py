@@ -73,7 +73,7 @@ def split_log(raw_stream: DataFrame, out: str, checkpoint: str, once: bool = Tru
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        records = logs.split_records(logs.parse_log(batch), with_rejects=True)
+        records = logs.split_records(logs.parse_log(tables.spread(batch)), with_rejects=True)
         write_topics(records, out, batch_id)
 
     return _start(raw_stream, handle, checkpoint, "log_split", once)
@@ -117,7 +117,7 @@ def route_changes(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        routed = cdc.route(cdc.normalize(cdc.parse_changes(batch)), read_routes())
+        routed = cdc.route(cdc.normalize(cdc.parse_changes(tables.spread(batch))), read_routes())
         routed = routed.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             fact_rows = cdc.facts(routed).select(F.col("route").alias("topic"), F.col("data").alias("value"))
@@ -164,7 +164,7 @@ def _dau_table_schema() -> T.StructType:
 
 def batch_first_visits(batch: DataFrame) -> DataFrame:
     """First visits per (dt, mid) within one batch of raw records, raw text kept."""
-    pages = logs.log_pages(logs.parse_log(batch), keep=("value", "arrived_at"))
+    pages = logs.log_pages(logs.parse_log(tables.spread(batch)), keep=("value", "arrived_at"))
     return dau.daily_first_visit(dau.entry_pages(pages), extra=("value",))
 
 
@@ -258,7 +258,7 @@ def keep_first_arrivals(raw_stream: DataFrame, table: str, checkpoint: str, once
     """Keep the first-arriving entry page per (dt, mid); later arrivals never replace it."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        pages = logs.log_pages(logs.parse_log(batch), keep=("value", "arrived_at"))
+        pages = logs.log_pages(logs.parse_log(tables.spread(batch)), keep=("value", "arrived_at"))
         entries = dau.with_day_hour(dau.entry_pages(pages))
         first = entries.select("dt", "mid", "hr", "ts", "page_id", "user_id", "arrived_at", "value")
         first = first.persist(StorageLevel.MEMORY_AND_DISK)
@@ -371,7 +371,7 @@ def _changes_dimensions(spark: SparkSession, root: str) -> DimensionSource:
     """Current dimensions computed from the folder's change log (re-read on every call)."""
 
     def load() -> DataFrame:
-        routed = cdc.route(cdc.normalize(cdc.parse_changes(tables.db_changes(spark, root))),
+        routed = cdc.route(cdc.normalize(cdc.parse_changes(tables.spread(tables.db_changes(spark, root)))),
                            tables.table_routes(spark, root))
         return cdc.dimensions(cdc.dimension_changes(routed))
 
@@ -388,7 +388,7 @@ def log_split_job(spark: SparkSession, root: str) -> DataFrame:
 def log_fanout_write(spark: SparkSession, root: str) -> DataFrame:
     """Deliver the five log outputs to a folder per topic; returns what was delivered."""
     run = new_run_dir(spark, "log_fanout")
-    records = logs.split_records(logs.parse_log(tables.app_log(spark, root)))
+    records = logs.split_records(logs.parse_log(tables.spread(tables.app_log(spark, root))))
     write_topics(records, f"{run}/topics", 0)
     return read_topics(spark, f"{run}/topics").select("topic", "value")
 
@@ -426,7 +426,7 @@ def dau_table_write(spark: SparkSession, root: str, as_of: dt.date = dt.date(202
 def day_scan(spark: SparkSession, root: str, day: dt.date = dt.date(2024, 1, 15)) -> DataFrame:
     """Devices stored for ``day`` in a first-visit table partitioned by ``dt``."""
     run = new_run_dir(spark, "day_scan")
-    entries = dau.entry_pages(logs.log_pages(logs.parse_log(tables.app_log(spark, root)), keep=("value", "arrived_at")))
+    entries = dau.entry_pages(logs.log_pages(logs.parse_log(tables.spread(tables.app_log(spark, root))), keep=("value", "arrived_at")))
     visits = dau.daily_first_visit(entries)
     visits.write.partitionBy("dt").parquet(f"{run}/table")
     return scan_day(spark, f"{run}/table", visits.schema, as_date(day))
