@@ -7,6 +7,7 @@ from tidemart.plans import warehouse
 
 
 def _folder(spark, root):
+    # Made-up change-log rows covering each routing case.
     changes = [
         change(1, "2024-01-10 00:00:01", "order_info", "insert", {"id": 1, "user_id": 1}),
         change(2, "2024-01-10 00:00:02", "order_info", "bootstrap-insert", {"id": 2}),

@@ -22,6 +22,7 @@ def test_tokens(spark):
 
 
 def _wide(spark, names):
+    # Made-up order lines named as given.
     rows = [(i + 1, n, DAY, Decimal("1.00"), "F", 30) for i, n in enumerate(names)]
     return spark.createDataFrame(rows, "detail_id long, sku_name string, create_date date, split_total_amount decimal(18,2), user_gender string, user_age int")
 
