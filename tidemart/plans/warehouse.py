@@ -90,8 +90,8 @@ class Warehouse:
 
     @property
     def current_dimensions(self) -> DataFrame:
-        """Current dimension rows, written once: users and provinces both read them."""
-        return self._once("dims", lambda: materialize(self.dimensions()))
+        """Current dimension rows, written once by table: each lookup reads only its table."""
+        return self._once("dims", lambda: materialize(self.dimensions(), partition_by="table_name"))
 
     @property
     def dimension_versions(self) -> DataFrame:

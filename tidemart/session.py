@@ -74,15 +74,17 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return work_dir(spark, job, uuid.uuid4().hex)
 
 
-def materialize(df):
+def materialize(df, partition_by: str | None = None):
     """Write ``df`` once as a Parquet table in the shared folder and read it back.
 
     Used where one derived table feeds several branches of a plan (dimensions, the lines
     of the days a batch of reports asks about): it is computed once, and the read-back
     has no lineage, so a lost executor never forces recomputing the upstream plan. This
-    is a single computation, unlike an RDD checkpoint of an uncached plan.
+    is a single computation, unlike an RDD checkpoint of an uncached plan. With
+    ``partition_by``, readers filtering on that column read only their partitions.
     """
     spark = df.sparkSession
     path = work_dir(spark, "tables", uuid.uuid4().hex)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    writer = df.write.partitionBy(partition_by) if partition_by else df.write
+    writer.parquet(path)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
