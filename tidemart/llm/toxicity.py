@@ -161,8 +161,8 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Toxi
         return ToxicityModel(set(), None, None, float(max(found, default=0)))
     lexicon = learn_lexicon(labelled)
     fold = F.pmod(F.xxhash64(F.lit(1), "doc_id"), F.lit(4))
-    data = materialize(_with_features(labelled, lexicon, ["doc_id", "label"]).select("label", "features", fold.alias("fold")).coalesce(4))
-    trees = GBTClassifier(labelCol="label", maxIter=15, maxDepth=3, stepSize=0.3, seed=1).fit(data.where("fold > 0"))
+    data = materialize(_with_features(labelled, lexicon, ["doc_id", "label"]).select("label", "features", fold.alias("fold")).coalesce(2))
+    trees = GBTClassifier(labelCol="label", maxIter=10, maxDepth=3, stepSize=0.3, seed=1).fit(data.where("fold > 0"))
     held = _margin(trees.transform(data.where("fold = 0")))
     if held.select("label").distinct().count() < 2:
         held = _margin(trees.transform(data))
