@@ -21,56 +21,57 @@ LEADING = 3
 ALIKE = 0.7
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """Each distinct document's lines with their words; key stands for doc_id and text."""
+def _lines(docs: DataFrame, min_words: int) -> DataFrame:
+    """Lines with their leaf: doc_id, key (stands for doc_id and text), at, size, n_words, leaf, masked.
+
+    Words that hold digits are masked. Only the first words are cut off here; splitting whole
+    lines would cost more than all the rest.
+    """
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key")).where("text is not null")
-    return keyed.select("doc_id", "key", F.posexplode(F.split("text", "\n")).alias("at", "line")).select(
-        "doc_id", "key", "at", F.split(F.trim(F.regexp_replace("line", "[ \t\r]+", " ")), " ").alias("words")
-    )
+    lines = keyed.select("doc_id", "key", F.posexplode(F.split("text", "\n")).alias("at", "line"))
+    masked = F.when(F.col("line").rlike("[0-9]"), F.regexp_replace("line", "[^ ]*[0-9][^ ]*", "<*>")).otherwise(F.col("line"))
+    lines = lines.select("doc_id", "key", "at", F.octet_length("line").alias("size"), masked.alias("masked"))
+    spaces = F.octet_length("masked") - F.octet_length(F.replace("masked", F.lit(" "), F.lit("")))
+    lines = lines.withColumn("n_words", spaces + 1).where(F.col("n_words") >= min_words)
+    return lines.withColumn("leaf", F.xxhash64("n_words", F.substring_index("masked", " ", LEADING)))
 
 
 def recurring_lines(docs: DataFrame, min_docs: int = 3, min_words: int = 5) -> DataFrame:
     """Lines of ``docs`` whose template occurs in at least ``min_docs`` documents.
 
-    Rows: key (xxhash64 of doc_id and text), at (line number from 0), n_words, template (a hash).
+    Rows: key (xxhash64 of doc_id and text), at (line number from 0), size (bytes), template (a hash).
     Lines of fewer than ``min_words`` words recur by chance and are never boilerplate.
     """
-    masked = F.transform("words", lambda w: F.when(w.rlike("[0-9]"), F.lit("<*>")).otherwise(w))
-    lines = _lines(docs).where(F.size("words") >= min_words).withColumn("words", masked)
-    lines = lines.select(
-        "doc_id", "key", "at", F.size("words").alias("n_words"), F.xxhash64("words").alias("line"),
-        F.xxhash64(F.size("words"), F.slice("words", 1, LEADING)).alias("leaf"), "words",
-    )
-    places = materialize(lines.select("doc_id", "key", "at", "n_words", "line", "leaf"))
+    lines = _lines(docs, min_words).withColumn("line", F.xxhash64("masked"))
+    places = materialize(lines.select("doc_id", "key", "at", "size", "line", "leaf"))
     in_docs = places.select("leaf", "line", "doc_id").distinct().groupBy("leaf", "line").agg(F.count("*").alias("docs"))
     leaves = in_docs.groupBy("leaf").agg(F.sum("docs").alias("leaf_docs"), F.count("*").alias("kinds"), F.max(F.struct("docs", "line")).alias("top"))
     leaves = materialize(leaves.where(F.col("leaf_docs") >= min_docs).select("leaf", "kinds", F.col("top.line").alias("top")))
     # Only leaves with several kinds of line need the words themselves.
     mixed = leaves.where("kinds > 1")
-    kinds = materialize(lines.join(mixed, "leaf").groupBy("leaf", "line").agg(F.any_value("words").alias("words"), F.any_value("top").alias("top")))
+    kinds = materialize(lines.join(mixed, "leaf").groupBy("leaf", "line").agg(F.split(F.any_value("masked"), " ").alias("words"), F.any_value("top").alias("top")))
     tops = kinds.where("line = top").select("leaf", F.col("words").alias("template"))
     same = F.aggregate(F.zip_with("words", "template", lambda a, b: (a == b).cast("int")), F.lit(0), lambda total, x: total + x)
     belongs = kinds.join(tops, "leaf").where(same >= ALIKE * F.size("words")).select("leaf", "line", F.col("top").alias("template"))
     assigned = places.join(leaves.select("leaf"), "leaf").join(belongs, ["leaf", "line"], "left")
-    assigned = assigned.select("doc_id", "key", "at", "n_words", F.xxhash64("leaf", F.coalesce("template", "line")).alias("template"))
+    assigned = assigned.select("doc_id", "key", "at", "size", F.xxhash64("leaf", F.coalesce("template", "line")).alias("template"))
     common = assigned.select("template", "doc_id").distinct().groupBy("template").count().where(F.col("count") >= min_docs).select("template")
-    return assigned.join(common, "template").select("key", "at", "n_words", "template")
+    return assigned.join(common, "template").select("key", "at", "size", "template")
 
 
 def drop_boilerplate(docs: DataFrame, min_docs: int = 3, min_words: int = 5, copied: float = 0.5) -> DataFrame:
     """``docs`` with boilerplate lines taken out of text, and the column lines_dropped.
 
-    Documents of which more than the share ``copied`` of words lies in recurring lines are
+    Documents of which more than the share ``copied`` of the text lies in recurring lines are
     copies, and stay whole. Null and empty texts stay as they are; all rows and columns stay.
     If ``docs`` has a column lines_dropped of its own, it is replaced.
     """
     found = recurring_lines(docs, min_docs, min_words)
-    per_doc = found.groupBy("key").agg(F.sum("n_words").alias("recurring"), F.collect_list("at").alias("places"))
-    words = F.size(F.split(F.trim("text"), "\\s+"))
+    per_doc = found.groupBy("key").agg(F.sum("size").alias("recurring"), F.collect_list("at").alias("places"))
     keys = docs.withColumn("lines_dropped", F.xxhash64("doc_id", "text"))
     per_doc = per_doc.select(F.col("key").alias("lines_dropped"), F.struct("recurring", "places").alias("found"))
     both = keys.join(per_doc, "lines_dropped", "left")
-    drop = F.when(F.col("found.recurring") <= copied * words, F.col("found.places"))
+    drop = F.when(F.col("found.recurring") <= copied * F.octet_length("text"), F.col("found.places"))
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, at: ~F.array_contains(drop, at)), "\n")
     text = F.when(drop.isNotNull(), kept).otherwise(F.col("text"))
     return both.select(*[text.alias(c) if c == "text" else F.col(c) for c in docs.columns if c != "lines_dropped"], F.coalesce(F.size(drop), F.lit(0)).alias("lines_dropped"))
