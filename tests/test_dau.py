@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
-from tests.helpers import ROUTES, change, log, ms, write_folder
+from tests.helpers import ROUTES, at, change, log, ms, write_folder
 from tidemart.plans import warehouse
 from tidemart.sources import streams
 from tidemart.streaming import jobs
+from tidemart.streaming.sinks import append_batch, compact, read_merged
 
 DAY = dt.date(2024, 1, 15)
 
@@ -89,9 +91,33 @@ def test_replayed_batch_changes_nothing(spark, scratch):
     batch = spark.createDataFrame(rows, "arrived_at timestamp, topic_partition int, value string")
     visits = jobs.batch_first_visits(batch).select("dt", "mid", "ts", "value")
     for _ in range(2):
-        jobs.upsert_first(spark, visits, table, ["dt", "mid"], "dt", ["ts", "value"], f"{scratch}/staging")
+        append_batch(visits, table, "dt", 7)
     assert spark.read.parquet(table).count() == 1
 
 
+def test_batches_and_compaction_keep_the_earliest_row(spark, scratch):
+    rows = lambda *r: spark.createDataFrame(r, "dt date, mid string, ts long")
+    read = lambda path: {tuple(r) for r in read_merged(spark, path, rows().schema, ["dt", "mid"], ["ts"]).collect()}
+    append_batch(rows((DAY, "a", 5), (DAY, "b", 5)), f"{scratch}/t", "dt", 0)
+    append_batch(rows((DAY, "a", 3)), f"{scratch}/t", "dt", 1)
+    # A crash inside batch 2 leaves none or part of its own folder; the re-run replaces only that.
+    append_batch(rows((DAY, "b", 9)), f"{scratch}/t", "dt", 2)
+    append_batch(rows((DAY, "b", 4)), f"{scratch}/t", "dt", 2)
+    expected = {(DAY, "a", 3), (DAY, "b", 4)}
+    assert read(f"{scratch}/t") == expected
+    compact(read_merged(spark, f"{scratch}/t", rows().schema, ["dt", "mid"], ["ts"]), f"{scratch}/new", "dt")
+    append_batch(rows((DAY, "b", 8)), f"{scratch}/new", "dt", 3)
+    assert read(f"{scratch}/new") == expected
+
+
+def test_clocks_far_off_do_not_stop_the_count(spark, scratch):
+    docs = [json.loads(visit(f"m{i}", "1", "2024-01-15 00:00:00")[2]) | {"ts": ts} for i, ts in enumerate([1705276800000000000, -5, 2**63 - 1, -(2**63), 1705276800000])]
+    log_rows = [(at("2024-01-15 00:00:00"), 0, json.dumps(d)) for d in docs]
+    root = write_folder(spark, f"{scratch}/wh", app_log=log_rows, db_changes=CHANGES, table_routes=ROUTES)
+    days = {r.mid: r.dt for r in warehouse.daily_first_visit(spark, root).collect()}
+    assert days == {"m0": None, "m1": dt.date(1969, 12, 31), "m2": None, "m3": None, "m4": DAY}
+    assert jobs.dau_job(spark, root).count() == 5
+
+
 def test_day_scan_missing_day_gives_no_rows(spark, scratch):
     assert jobs.scan_day(spark, f"{scratch}/nothing", "mid string, dt date", DAY).count() == 0

@@ -10,6 +10,7 @@ from tests.helpers import log, ms, write_folder
 from tidemart.operators import logs
 from tidemart.plans import warehouse
 from tidemart.streaming import jobs
+from tidemart.streaming.sinks import read_topics, write_topics
 
 COMMON = {"mid": "m1", "uid": "7", "ar": "3", "ch": "web", "is_new": "1", "md": "X1", "os": "iOS", "vc": "v1", "ba": "B"}
 TS = ms("2024-01-15 10:00:00")
@@ -121,3 +122,15 @@ def test_split_job_counts_survive_restart_and_match_batch(spark, scratch):
     expected["reject"] += 1
     assert counts == expected
     assert warehouse.log_parse(spark, root).count() == len(rows)
+
+
+def test_only_single_json_objects_are_read(spark, scratch):
+    # Made-up records: text around or after an object, other quotes, and an indented error record.
+    error = json.dumps({"err": {"error_code": 1, "msg": "a\nb"}}, indent=2)
+    values = ['{"ts":1} trailing', '{"ts":1}{"ts":2}', '{"ts":1},{"ts":2}', '{"ts":1}]', "{'ts':1}", "[]", "null", "", "ping"]
+    rows = [log("2024-01-15 10:00:01", v) for v in [*values, '{"common":"x","ts":1}', error]]
+    raw = spark.createDataFrame(rows, "arrived_at timestamp, topic_partition int, value string")
+    status = {r.value: r.status for r in logs.parse_log(raw).select("value", "status").collect()}
+    assert status == {v: "bad" for v in values} | {'{"common":"x","ts":1}': "reject", error: "error"}
+    write_topics(logs.split_records(logs.parse_log(raw)), f"{scratch}/topics", 0)
+    assert [r.value for r in read_topics(spark, f"{scratch}/topics").collect()] == [error]

@@ -14,6 +14,17 @@ from pyspark.sql import types as T
 # Text that is an integer: an optional minus sign and decimal digits, nothing else.
 INTEGER_TEXT = r"^-?[0-9]+$"
 
+def json_object(text: Column, schema: T.StructType) -> Column:
+    """``text`` read by ``schema`` if it is exactly one JSON object, else null.
+
+    ``from_json`` alone ignores whatever follows the first value. Read as the first of two
+    elements of an array, the text must end where its object ends. Members of an unexpected
+    shape are null.
+    """
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), T.ArrayType(schema), {"allowSingleQuotes": "false"})
+    return F.when(F.size(pair) == 2, F.get(pair, F.lit(0)))
+
+
 MONEY = T.DecimalType(18, 2)
 
 

@@ -15,6 +15,8 @@ from pyspark.sql import types as T
 
 MS_PER_DAY = 86_400_000
 MS_PER_HOUR = 3_600_000
+# Days since 1970-01-01 of 0001-01-01 and 9999-12-31.
+FIRST_DAY, LAST_DAY = -719_162, 2_932_896
 
 # Datetime text of order and user rows, and the date text of birthdays and report days.
 DATETIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
@@ -22,8 +24,9 @@ DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
 def utc_date(epoch_ms: Column) -> Column:
-    """UTC calendar date of an epoch-millisecond time."""
-    return F.date_from_unix_date(F.floor(epoch_ms / F.lit(MS_PER_DAY)).cast(T.IntegerType()))
+    """UTC calendar date of an epoch-millisecond time; null outside the years 1 to 9999."""
+    day = F.floor(epoch_ms / F.lit(MS_PER_DAY))
+    return F.when(day.between(FIRST_DAY, LAST_DAY), F.date_from_unix_date(day.try_cast(T.IntegerType())))
 
 
 def utc_hour(epoch_ms: Column) -> Column:
@@ -32,11 +35,6 @@ def utc_hour(epoch_ms: Column) -> Column:
     return F.lpad(hour.cast(T.StringType()), 2, "0")
 
 
-def day_start_ms(day: dt.date) -> int:
-    """Epoch milliseconds of UTC midnight starting ``day``."""
-    return (day - dt.date(1970, 1, 1)).days * MS_PER_DAY
-
-
 def date_text(text: Column) -> Column:
     """A ``yyyy-MM-dd`` text as a date; null for any other form or an impossible date."""
     parsed = F.try_to_timestamp(text, F.lit("yyyy-MM-dd"))

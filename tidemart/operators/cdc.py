@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemart import schemas
+from tidemart.functions.lenient import json_object
 from tidemart.functions.joins import checked_broadcast
 from tidemart.functions.lenient import integer_or_null
 from tidemart.functions.text import route_name
@@ -37,11 +38,8 @@ def parse_changes(raw: DataFrame) -> DataFrame:
     ``valid`` is true when the text is a JSON object. ``data`` is the data member as JSON
     text (null when absent, null or invalid); ``table_name`` and ``type`` are as sent.
     """
-    env = F.from_json(
-        F.col("value"), schemas.CHANGE_ENVELOPE, {"columnNameOfCorruptRecord": schemas.UNREADABLE}
-    )
-    parsed = raw.select("seq", "arrived_at", env.alias("e"))
-    valid = F.col("e").isNotNull() & F.col("e")[schemas.UNREADABLE].isNull()
+    parsed = raw.select("seq", "arrived_at", json_object(F.col("value"), schemas.CHANGE_ENVELOPE).alias("e"))
+    valid = F.col("e").isNotNull()
     return parsed.select(
         "seq",
         "arrived_at",

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemart import schemas
-from tidemart.functions.lenient import integer_or_null, integer_or_zero
+from tidemart.functions.lenient import integer_or_null, integer_or_zero, json_object
 
 # Downstream topic of each output.
 ERROR_TOPIC = "DWD_ERROR_LOG_TOPIC"
@@ -45,30 +45,13 @@ def _rec() -> Column:
     return F.col("rec")
 
 
-def _is_json_object(parsed: Column, raw: Column) -> Column:
-    """True when the raw text is a JSON object.
-
-    ``from_json`` marks a record unreadable both when the text is not an object and when
-    a member has an unexpected shape (``"common": "x"``). Only for those rare records is
-    the text parsed again as a variant to tell the two apart.
-    """
-    readable = parsed[schemas.UNREADABLE].isNull()
-    variant_object = F.try_variant_get(F.try_parse_json(raw), "$", "map<string,string>").isNotNull()
-    return parsed.isNotNull() & F.when(readable, F.lit(True)).otherwise(variant_object)
-
-
 def parse_log(raw: DataFrame) -> DataFrame:
     """Parse each raw record once and classify it.
 
     Keeps the input columns and adds ``rec`` (the parsed document, null for bad records),
     ``status``, ``mid``, ``ts`` (integer event time) and ``has_page``/``has_start``.
     """
-    parsed = F.from_json(
-        F.col("value"), schemas.LOG_RECORD, {"columnNameOfCorruptRecord": schemas.UNREADABLE}
-    )
-    with_rec = raw.withColumn("_parsed", parsed).withColumn(
-        "rec", F.when(_is_json_object(F.col("_parsed"), F.col("value")), F.col("_parsed"))
-    ).drop("_parsed")
+    with_rec = raw.withColumn("rec", json_object(F.col("value"), schemas.LOG_RECORD))
     mid = _rec()["common"]["mid"]
     ts = integer_or_null(_rec()["ts"])
     status = (

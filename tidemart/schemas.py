@@ -51,8 +51,6 @@ RAW_TABLES = {
 
 # ---- JSON payloads ----------------------------------------------------------------------
 
-# Name of the field from_json fills with the raw text of a record it cannot read.
-UNREADABLE = "__unreadable_record__"
 
 
 def _strings(*names: str) -> T.StructType:
@@ -73,7 +71,6 @@ LOG_RECORD = T.StructType([
     T.StructField("actions", T.ArrayType(LOG_ACTION)),
     T.StructField("start", LOG_START),
     T.StructField("err", S),
-    T.StructField(UNREADABLE, S),
 ])
 
 # The change envelope; ``data`` stays JSON text until its table is known.
@@ -81,7 +78,6 @@ CHANGE_ENVELOPE = T.StructType([
     T.StructField("table", S),
     T.StructField("type", S),
     T.StructField("data", S),
-    T.StructField(UNREADABLE, S),
 ])
 
 ORDER_INFO_DATA = _strings(

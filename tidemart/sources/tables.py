@@ -37,15 +37,3 @@ def table_routes(spark: SparkSession, root: str) -> DataFrame:
 def report_requests(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "report_requests")
 
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that yields fewer partitions than the cluster has cores.
-
-    Parsing the raw logs is the expensive step, and a small table stored as one Parquet
-    row group is read by one task. Large inputs have far more splits than cores and are
-    returned unchanged, so no shuffle is added where the scan already spreads the work.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df

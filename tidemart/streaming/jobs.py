@@ -34,9 +34,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemart import schemas
 from tidemart.functions.timefmt import as_date
 from tidemart.operators import cdc, dau, dimensions, logs, orders
+from tidemart.operators.keyed import keep_first
 from tidemart.session import new_run_dir
 from tidemart.sources import streams, tables
-from tidemart.streaming.sinks import read_table, read_topics, upsert_first, write_topics
+from tidemart.streaming.sinks import append_batch, read_merged, read_table, read_topics, write_topics
 
 BATCH_INTERVAL = "5 seconds"
 JOIN_WATERMARK = "24 hours"
@@ -73,7 +74,7 @@ def split_log(raw_stream: DataFrame, out: str, checkpoint: str, once: bool = Tru
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        records = logs.split_records(logs.parse_log(tables.spread(batch)), with_rejects=True)
+        records = logs.split_records(logs.parse_log(batch), with_rejects=True)
         write_topics(records, out, batch_id)
 
     return _start(raw_stream, handle, checkpoint, "log_split", once)
@@ -116,18 +117,12 @@ def route_changes(
     re-read every batch, so a table listed while the job runs is routed from then on."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        routed = cdc.route(cdc.normalize(cdc.parse_changes(tables.spread(batch))), read_routes())
+        routed = cdc.route(cdc.normalize(cdc.parse_changes(batch)), read_routes())
         routed = routed.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             fact_rows = cdc.facts(routed).select(F.col("route").alias("topic"), F.col("data").alias("value"))
             write_topics(fact_rows, facts_out, batch_id)
-            dims = cdc.dimensions(cdc.dimension_changes(routed)).persist(StorageLevel.MEMORY_AND_DISK)
-            try:
-                upsert_first(spark, dims, dims_table, ["table_name", "id"], "table_name", ["seq"],
-                             f"{dims_table}_staging", largest=True)
-            finally:
-                dims.unpersist()
+            append_batch(cdc.dimensions(cdc.dimension_changes(routed)), dims_table, "table_name", batch_id)
         finally:
             routed.unpersist()
 
@@ -136,7 +131,7 @@ def route_changes(
 
 def stored_dimensions(spark: SparkSession, dims_table: str) -> DataFrame:
     """The dimension table maintained by :func:`route_changes`."""
-    table = read_table(spark, dims_table, DIMENSION_SCHEMA)
+    table = read_merged(spark, dims_table, DIMENSION_SCHEMA, ["table_name", "id"], ["seq"], largest=True)
     return table if table is not None else spark.createDataFrame([], DIMENSION_SCHEMA)
 
 
@@ -164,7 +159,7 @@ def _dau_table_schema() -> T.StructType:
 
 def batch_first_visits(batch: DataFrame) -> DataFrame:
     """First visits per (dt, mid) within one batch of raw records, raw text kept."""
-    pages = logs.log_pages(logs.parse_log(tables.spread(batch)), keep=("value", "arrived_at"))
+    pages = logs.log_pages(logs.parse_log(batch), keep=("value", "arrived_at"))
     return dau.daily_first_visit(dau.entry_pages(pages), extra=("value",))
 
 
@@ -178,45 +173,24 @@ def build_dau(
 ) -> StreamingQuery:
     """Maintain the DAU table at ``table``: one row per (dt, mid), partitioned by ``dt``.
 
-    Each batch's first visits are first checked against the stored rows of their days:
-    a device already stored with an earlier (or equal) entry is skipped before any
-    enrichment. The rest are enriched and merged, the earliest entry winning, so a late
-    record carrying an earlier entry replaces the stored row.
+    Each batch's first visits are enriched and added; on reading, the earliest entry of a
+    device and day wins, so a late record carrying an earlier entry replaces the stored row.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        visits = batch_first_visits(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        dims = dimension_source().persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            stored = read_table(spark, table, _dau_table_schema())
-            if stored is not None:
-                days = [r[0] for r in visits.select("dt").distinct().collect()]
-                held = stored.where(F.col("dt").isin(days)).select(
-                    "dt", "mid", F.struct("ts", "value").alias("_held")
-                )
-                visits_new = visits.join(held, ["dt", "mid"], "left").where(
-                    F.col("_held").isNull() | (F.struct("ts", "value") < F.col("_held"))
-                ).drop("_held")
-            else:
-                visits_new = visits
-            dims = dimension_source().persist(StorageLevel.MEMORY_AND_DISK)
-            users = dimensions.user_dim(dims, as_of)
-            provinces = dimensions.province_dim(dims)
-            rows = dau.enrich_visits(visits_new, users, provinces).select(*schemas.DAU_WIDE_COLUMNS, "value")
-            rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-            try:
-                upsert_first(spark, rows, table, ["dt", "mid"], "dt", ["ts", "value"], f"{table}_staging")
-            finally:
-                rows.unpersist()
-                dims.unpersist()
+            users, provinces = dimensions.user_dim(dims, as_of), dimensions.province_dim(dims)
+            rows = dau.enrich_visits(batch_first_visits(batch), users, provinces)
+            append_batch(rows.select(*schemas.DAU_WIDE_COLUMNS, "value"), table, "dt", batch_id)
         finally:
-            visits.unpersist()
+            dims.unpersist()
 
     return _start(raw_stream, handle, checkpoint, "dau", once)
 
 
 def read_dau_table(spark: SparkSession, table: str) -> DataFrame:
-    stored = read_table(spark, table, _dau_table_schema())
+    stored = read_merged(spark, table, _dau_table_schema(), ["dt", "mid"], ["ts", "value"])
     if stored is None:
         stored = spark.createDataFrame([], _dau_table_schema())
     return stored.select(*schemas.DAU_WIDE_COLUMNS)
@@ -237,17 +211,13 @@ def maintain_hour_counts(raw_stream: DataFrame, state_table: str, counts_table:
     ])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        visits = batch_first_visits(batch).select("dt", "mid", "ts", "value", "hr").persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            days = [r[0] for r in visits.select("dt").distinct().collect()]
-            upsert_first(spark, visits, state_table, ["dt", "mid"], "dt", ["ts", "value"], f"{state_table}_staging")
-        finally:
-            visits.unpersist()
-        if not days:
+        visits = batch_first_visits(batch).select("dt", "mid", "ts", "value", "hr")
+        append_batch(visits, state_table, "dt", batch_id)
+        state = read_merged(batch.sparkSession, state_table, state_schema, ["dt", "mid"], ["ts", "value"])
+        if state is None:
             return
-        state = spark.read.schema(state_schema).parquet(state_table).where(F.col("dt").isin(days))
-        counts = state.groupBy("dt", "hr").agg(F.count(F.lit(1)).alias("devices"))
+        touched = visits.select("dt").distinct()
+        counts = state.join(touched, state["dt"].eqNullSafe(touched["dt"]), "left_semi").groupBy("dt", "hr").agg(F.count(F.lit(1)).alias("devices"))
         (counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("dt").parquet(counts_table))
 
@@ -258,14 +228,11 @@ def keep_first_arrivals(raw_stream: DataFrame, table: str, checkpoint: str, once
     """Keep the first-arriving entry page per (dt, mid); later arrivals never replace it."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        pages = logs.log_pages(logs.parse_log(tables.spread(batch)), keep=("value", "arrived_at"))
+        pages = logs.log_pages(logs.parse_log(batch), keep=("value", "arrived_at"))
         entries = dau.with_day_hour(dau.entry_pages(pages))
         first = entries.select("dt", "mid", "hr", "ts", "page_id", "user_id", "arrived_at", "value")
-        first = first.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            upsert_first(batch.sparkSession, first, table, ["dt", "mid"], "dt", ["arrived_at", "value"], f"{table}_staging")
-        finally:
-            first.unpersist()
+        first = keep_first(first, ["dt", "mid"], ["arrived_at", "value"], ["hr", "ts", "page_id", "user_id", "arrived_at", "value"])
+        append_batch(first, table, "dt", batch_id)
 
     return _start(raw_stream, handle, checkpoint, "dau_first_arrival", once)
 
@@ -313,28 +280,17 @@ def build_order_wide(
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        # The batch is the output of a stateful join; compute it once.
-        pairs = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        # One row per line: its copy with the smallest seq, joined to the header's.
+        pairs = keep_first(batch, ["l_id"], ["l_seq", "h_seq"], [c for c in batch.columns if c != "l_id"])
+        pairs = pairs.persist(StorageLevel.MEMORY_AND_DISK)
         dims = dimension_source().persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            # One row per (line copy, header copy): the header copy with the smallest seq
-            # supplies the header side, the line copy with the smallest seq the line side.
-            best = pairs.groupBy("l_id").agg(F.min(F.struct("l_seq", "h_seq")).alias("_k"))
-            chosen = pairs.join(best, (pairs["l_id"] == best["l_id"]) & (pairs["l_seq"] == best["_k.l_seq"])
-                                & (pairs["h_seq"] == best["_k.h_seq"]), "left_semi")
-            head = chosen.select(*[F.col(f"h_{c}").alias(c) for c in headers.columns]).dropDuplicates(["id"])
-            line = chosen.select(*[F.col(f"l_{c}").alias(c) for c in lines.columns],
-                                 F.col("h_seq").alias("header_seq"))
+            head = pairs.select(*[F.col(f"h_{c}").alias(c) for c in headers.columns]).dropDuplicates(["id"])
+            line = pairs.select(*[F.col(f"l_{c}").alias(c) for c in lines.columns], F.col("h_seq").alias("header_seq"))
             enriched = orders.enrich_headers(head, dimensions.user_dim(dims, as_of), dimensions.province_dim(dims))
             wide = orders.wide_rows(line, enriched)
             keyed = line.select(F.col("id").alias("detail_id"), F.col("seq").alias("line_seq"), "header_seq")
-            rows = wide.join(keyed, "detail_id").persist(StorageLevel.MEMORY_AND_DISK)
-            try:
-                upsert_first(spark, rows, table, ["detail_id"], "create_date", ["line_seq", "header_seq"],
-                             f"{table}_staging")
-            finally:
-                rows.unpersist()
+            append_batch(wide.join(keyed, "detail_id"), table, "create_date", batch_id)
         finally:
             dims.unpersist()
             pairs.unpersist()
@@ -358,7 +314,7 @@ def _order_table_schema() -> T.StructType:
 
 
 def read_order_table(spark: SparkSession, table: str) -> DataFrame:
-    stored = read_table(spark, table, _order_table_schema())
+    stored = read_merged(spark, table, _order_table_schema(), ["detail_id"], ["line_seq", "header_seq"])
     if stored is None:
         stored = spark.createDataFrame([], _order_table_schema())
     return stored.select(*schemas.ORDER_WIDE_COLUMNS)
@@ -371,7 +327,7 @@ def _changes_dimensions(spark: SparkSession, root: str) -> DimensionSource:
     """Current dimensions computed from the folder's change log (re-read on every call)."""
 
     def load() -> DataFrame:
-        routed = cdc.route(cdc.normalize(cdc.parse_changes(tables.spread(tables.db_changes(spark, root)))),
+        routed = cdc.route(cdc.normalize(cdc.parse_changes(tables.db_changes(spark, root))),
                            tables.table_routes(spark, root))
         return cdc.dimensions(cdc.dimension_changes(routed))
 
@@ -388,7 +344,7 @@ def log_split_job(spark: SparkSession, root: str) -> DataFrame:
 def log_fanout_write(spark: SparkSession, root: str) -> DataFrame:
     """Deliver the five log outputs to a folder per topic; returns what was delivered."""
     run = new_run_dir(spark, "log_fanout")
-    records = logs.split_records(logs.parse_log(tables.spread(tables.app_log(spark, root))))
+    records = logs.split_records(logs.parse_log(tables.app_log(spark, root)))
     write_topics(records, f"{run}/topics", 0)
     return read_topics(spark, f"{run}/topics").select("topic", "value")
 
@@ -426,7 +382,7 @@ def dau_table_write(spark: SparkSession, root: str, as_of: dt.date = dt.date(202
 def day_scan(spark: SparkSession, root: str, day: dt.date = dt.date(2024, 1, 15)) -> DataFrame:
     """Devices stored for ``day`` in a first-visit table partitioned by ``dt``."""
     run = new_run_dir(spark, "day_scan")
-    entries = dau.entry_pages(logs.log_pages(logs.parse_log(tables.spread(tables.app_log(spark, root))), keep=("value", "arrived_at")))
+    entries = dau.entry_pages(logs.log_pages(logs.parse_log(tables.app_log(spark, root)), keep=("value", "arrived_at")))
     visits = dau.daily_first_visit(entries)
     visits.write.partitionBy("dt").parquet(f"{run}/table")
     return scan_day(spark, f"{run}/table", visits.schema, as_date(day))
@@ -457,7 +413,7 @@ def dau_first_arrival(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_dir(spark, "dau_first_arrival")
     _finish(keep_first_arrivals(streams.table_stream(spark, root, "app_log"), f"{run}/table", f"{run}/checkpoint"))
     schema = "mid string, hr string, ts long, page_id string, user_id string, arrived_at timestamp, value string, dt date"
-    stored = read_table(spark, f"{run}/table", schema)
+    stored = read_merged(spark, f"{run}/table", T.StructType.fromDDL(schema), ["dt", "mid"], ["arrived_at", "value"])
     if stored is None:
         return spark.createDataFrame([], "mid string, dt date, hr string, ts long, page_id string, user_id string")
     return stored.select("mid", "dt", "hr", "ts", "page_id", "user_id")

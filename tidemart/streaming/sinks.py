@@ -6,19 +6,22 @@ sinks below make a re-run harmless:
 
 * :func:`write_topics` writes each batch's records under ``topic=<t>/batch=<id>`` and
   overwrites exactly those folders, so a replayed batch replaces its own output.
-* :func:`upsert_first` merges a batch into a table partitioned by day and unique by key,
-  keeping the row that sorts first. Merging is idempotent and order-independent, so a
-  replay, a restart or a different batch split leaves the same table.
+* :func:`append_batch` adds a batch's rows to a keyed table the same way, in folders of its
+  own, and :func:`read_merged` keeps one row per key when the table is read. A batch never
+  rewrites rows of another one, so a crash cannot lose stored rows, and a small batch
+  costs no more than its own rows. Merging is idempotent and order-independent: a replay,
+  a restart or a different batch split gives the same table.
+* :func:`compact` writes the merged rows as a new table, for a job to go on with.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tidemart.operators.keyed import keep_first
 
@@ -30,76 +33,60 @@ def write_topics(records: DataFrame, path: str, batch_id: int) -> None:
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("topic", "batch")
-        .text(path)
+        .parquet(path)
     )
 
 
 def read_topics(spark: SparkSession, path: str) -> DataFrame:
     """Everything delivered by :func:`write_topics`: ``topic, batch, value``."""
-    try:
-        return spark.read.schema("value string, topic string, batch long").text(path).select("topic", "batch", "value")
-    except AnalysisException:
-        return spark.createDataFrame([], "topic string, batch long, value string")
+    schema = "topic string, batch long, value string"
+    found = read_table(spark, path, schema)
+    return spark.createDataFrame([], schema) if found is None else found.select("topic", "batch", "value")
 
 
 def read_table(spark: SparkSession, path: str, schema) -> DataFrame | None:
     """Read a Parquet table with a declared schema; None when it does not exist yet."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
-def _partition_filter(column: str, values: list) -> Column:
-    present = [v for v in values if v is not None]
-    cond = F.col(column).isin(present) if present else F.lit(False)
-    if any(v is None for v in values):
-        cond = cond | F.col(column).isNull()
-    return cond
-
-
-def upsert_first(
-    spark: SparkSession,
-    batch: DataFrame,
-    table_path: str,
-    keys: Sequence[str],
-    partition_column: str,
-    order_by: Sequence[str],
-    staging_root: str,
-    largest: bool = False,
-) -> None:
-    """Merge ``batch`` into the table at ``table_path``, one row per ``keys``.
-
-    Where the batch and the table share a key, the row that sorts first by ``order_by``
-    (last with ``largest``) is kept. Only partitions the batch touches are read and
-    rewritten (dynamic partition overwrite). The merged partitions are staged first, so
-    the table is never read and overwritten by one job, and a failed overwrite is simply
-    retried by the re-run batch.
+def append_batch(batch: DataFrame, path: str, partition_column: str, batch_id: int) -> None:
+    """Add the rows of one batch to the table at ``path``, partitioned by ``partition_column``.
+
+    A batch that is written again replaces exactly its own earlier rows.
     """
-    touched = [r[0] for r in batch.select(partition_column).distinct().collect()]
-    if not touched:
-        return
-    existing = read_table(spark, table_path, batch.schema)
-    rows = batch
-    if existing is not None:
-        rows = existing.where(_partition_filter(partition_column, touched)).unionByName(batch)
-    columns = [c for c in batch.columns if c not in keys]
-    merged = keep_first(rows, list(keys), list(order_by), columns, largest=largest).select(*batch.columns)
-    staging = f"{staging_root.rstrip('/')}/{uuid.uuid4().hex}"
-    merged.write.mode("overwrite").partitionBy(partition_column).parquet(staging)
-    staged = spark.read.schema(batch.schema).parquet(staging)
     (
-        staged.write.mode("overwrite")
+        batch.withColumn("batch", F.lit(batch_id).cast("long"))
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_column)
-        .parquet(table_path)
+        .partitionBy(partition_column, "batch")
+        .parquet(path)
     )
-    remove_own_folder(spark, staging)
 
 
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder this process created in the same run (staging output)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(hadoop_path, True)
+def read_merged(
+    spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], order_by: Sequence[str], largest: bool = False
+) -> DataFrame | None:
+    """The table that :func:`append_batch` keeps at ``path``, one row per ``keys``.
+
+    Of rows that share a key, the one that sorts first by ``order_by`` (last with ``largest``)
+    counts. Filters on the partition column and on keys reach the scan. None without a table.
+    """
+    stored = read_table(spark, path, StructType([*schema.fields, StructField("batch", LongType())]))
+    if stored is None:
+        return None
+    columns = [c for c in schema.names if c not in keys]
+    return keep_first(stored, list(keys), list(order_by), columns, largest=largest).select(*schema.names)
+
+
+def compact(merged: DataFrame, path: str, partition_column: str) -> None:
+    """Write ``merged`` (rows of :func:`read_merged`) as a new table at ``path``.
+
+    The old table is only read. A job whose streams are stopped can go on with the new table
+    and its old checkpoint: later batches are merged with the compacted rows.
+    """
+    append_batch(merged, path, partition_column, -1)
