@@ -43,7 +43,9 @@ def test_encoder_gives_the_ids_of_whole_texts(encoder):
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == encoder.full.encode(text, add_special_tokens=False).ids
 
 
-def test_token_store_gives_back_every_document(spark, encoder):
+@pytest.mark.parametrize("bucket", [1000, 7])
+def test_token_store_gives_back_every_document(spark, encoder, monkeypatch, bucket):
+    monkeypatch.setattr(token_store, "BUCKET", bucket)
     rows = [*ODD, *[(i * 7, prose(i % 50)) for i in range(60)]]
     store = token_store.write_store(documents(spark, rows))
     read = store.read(store.find(store.entries.select("doc_id").distinct()), "ids_crc32 bigint", token_store.checksum)

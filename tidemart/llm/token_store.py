@@ -104,7 +104,7 @@ def write_store(docs: DataFrame, vocabulary: str | None = None, end_id: int = 2,
     entries = materialize(ordered.mapInArrow(_writer(shared, folder, end_id, width), "doc_id bigint, shard int, file string, place bigint, n_tokens bigint"))
     buckets = max(1, entries.count() // BUCKET)
     first = entries.where("doc_id is not null").groupBy("doc_id").agg(F.min(F.struct("shard", "place", "n_tokens")).alias("at")).select("doc_id", "at.*")
-    index = materialize(first.groupBy(_bucket(buckets).alias("bucket")).applyInPandas(_build, "bucket bigint, levels array<binary>, sizes array<int>, prints binary, entries binary"))
+    index = materialize(first.withColumn("bucket", _bucket(buckets)).groupBy("bucket").applyInPandas(_build, "bucket bigint, levels array<binary>, sizes array<int>, prints binary, entries binary"))
     return TokenStore(entries, index, buckets, width)
 
 
@@ -155,7 +155,7 @@ def _build(rows: pd.DataFrame) -> pd.DataFrame:
         entries[name] = rows[name].to_numpy()[order]
     prints = mixed(keys[order], 1 << 20).astype("<u4")
     bits = [np.packbits(level).tobytes() for level in levels]
-    row = (rows.iloc[0, 0], bits, [len(level) for level in levels], prints.tobytes(), entries.tobytes())
+    row = (rows["bucket"].iloc[0], bits, [len(level) for level in levels], prints.tobytes(), entries.tobytes())
     return pd.DataFrame([row], columns=["bucket", "levels", "sizes", "prints", "entries"])
 
 
