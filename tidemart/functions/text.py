@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 # Everything else (spaces of any width, punctuation, '+', '-', '/') separates tokens.
 TOKEN_PATTERN = r"\p{IsHan}|[\p{L}\p{N}&&[^\p{IsHan}]]+"
 
-# Boundaries of a non-Han token inside a name: no non-Han letter or digit on either side.
-_NOT_WORD_BEFORE = r"(?<![\p{L}\p{N}&&[^\p{IsHan}]])"
-_NOT_WORD_AFTER = r"(?![\p{L}\p{N}&&[^\p{IsHan}]])"
+# A name cut into its tokens and what stands between them.
+_PIECE_PATTERN = TOKEN_PATTERN + r"|[^\p{L}\p{N}\p{IsHan}]+"
 
 
 def tokens(text: Column) -> Column:
@@ -29,28 +28,11 @@ def contains_all(name_tokens: Column, wanted: Column) -> Column:
     return (F.size(wanted) > 0) & (F.size(F.array_except(wanted, name_tokens)) == 0)
 
 
-def highlight_pattern(wanted: Column) -> Column:
-    """A case-insensitive regex matching whole-token occurrences of any wanted token.
-
-    Tokens hold only letters and digits, so they need no escaping. A Han token is one
-    character and matches wherever it occurs; other tokens must not touch further
-    non-Han letters or digits, so 'red' does not match inside 'Redline'.
-    """
-    alternatives = F.transform(
-        wanted,
-        lambda t: F.when(t.rlike(r"^\p{IsHan}$"), t).otherwise(
-            F.concat(F.lit(_NOT_WORD_BEFORE), t, F.lit(_NOT_WORD_AFTER))
-        ),
-    )
-    return F.concat(F.lit("(?iu)(?:"), F.array_join(alternatives, "|"), F.lit(")"))
-
-
 def highlight(name: Column, wanted: Column) -> Column:
-    """``name`` with every matching token wrapped in ``<em>``/``</em>``; other text unchanged."""
-    return F.when(
-        F.size(wanted) > 0,
-        F.regexp_replace(name, highlight_pattern(wanted), F.lit("<em>$0</em>")),
-    ).otherwise(name)
+    """``name`` with every token that is in ``wanted`` once lower-cased wrapped in ``<em>``/``</em>``."""
+    pieces = F.regexp_extract_all(name, F.lit(_PIECE_PATTERN), 0)
+    mark = lambda p: F.when(F.array_contains(wanted, F.lower(p)), F.concat(F.lit("<em>"), p, F.lit("</em>"))).otherwise(p)
+    return F.array_join(F.transform(pieces, mark), "")
 
 
 def route_name(table: Column, op: Column, prefix: str = "DWD", suffix: str = "1018") -> Column:

@@ -136,9 +136,9 @@ def dimension_versions(dim_changes: DataFrame) -> DataFrame:
     arrival until the earliest arrival of any later change of that id (``valid_to``,
     null while it is still current). Joining facts on ``id`` with
     ``valid_from <= t < valid_to`` gives the rows as they stood at ``t``; the window runs
-    over one id's versions, which are few, never over the facts.
+    over one id's versions, latest first, so it keeps a running minimum, never over the facts.
     """
-    later = Window.partitionBy("table_name", "id").orderBy("seq").rowsBetween(1, Window.unboundedFollowing)
+    later = Window.partitionBy("table_name", "id").orderBy(F.desc("seq")).rowsBetween(Window.unboundedPreceding, -1)
     return dim_changes.select(
         "table_name", "id", "seq", "op", "data",
         F.col("arrived_at").alias("valid_from"),

@@ -12,11 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemart import schemas
+from tidemart.functions.lenient import MONEY, integer_or_null
 from tidemart.functions.timefmt import completed_years, date_text
 from tidemart.operators.cdc import dimension_rows
 
 USER_TABLE = "user_info"
 PROVINCE_TABLE = "base_province"
+SKU_TABLE = "sku_info"
 
 
 def user_columns(as_of: dt.date) -> list[Column]:
@@ -51,6 +53,15 @@ def province_dim(dims: DataFrame) -> DataFrame:
     return dimension_rows(dims, PROVINCE_TABLE).select("id", *province_columns())
 
 
+def sku_dim(dims: DataFrame) -> DataFrame:
+    """Typed current products: family, category, trademark, price (null if unknown) and name as sent."""
+    d = F.from_json(F.col("data"), "struct<spu_id:string,category3_id:string,tm_id:string,price:string,sku_name:string>")
+    return dimension_rows(dims, SKU_TABLE).select(
+        "id", *[integer_or_null(d[c]).alias(c) for c in ("spu_id", "category3_id", "tm_id")],
+        d["price"].try_cast(MONEY).alias("price"), d["sku_name"].alias("sku_name"),
+    )
+
+
 def user_versions(versions: DataFrame, as_of: dt.date) -> DataFrame:
     """Dated user rows: ``id, valid_from, valid_to`` and the typed user columns."""
     return dimension_rows(versions, USER_TABLE).select("id", "valid_from", "valid_to", *user_columns(as_of))

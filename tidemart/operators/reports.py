@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemart.functions.text import highlight, query_tokens, tokens
-from tidemart.functions.timefmt import date_text, datetime_date
+from tidemart.functions.timefmt import MS_PER_HOUR, date_text, datetime_date
 from tidemart.functions.lenient import integer_or_null
 from tidemart.operators.dau import with_day_hour
 from tidemart.operators.keyed import keep_first
-from tidemart.operators.search import match_queries, search_lines
+from tidemart.operators.search import match_names
 from tidemart.session import materialize
 
 AMOUNT = T.DecimalType(28, 2)
@@ -172,6 +172,35 @@ def page_path_transitions(pages: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("moves"))
 
 
+def device_retention(visits: DataFrame) -> DataFrame:
+    """Per day on which devices were first seen: how many were active so many days later."""
+    first = F.min("dt").over(Window.partitionBy("mid"))
+    days = visits.where(F.col("dt").isNotNull()).select("mid", "dt").withColumn("cohort_day", first)
+    return days.groupBy("cohort_day", F.date_diff("dt", "cohort_day").alias("days_later")).agg(F.count(F.lit(1)).alias("devices"))
+
+
+def visit_summary(pages: DataFrame) -> DataFrame:
+    """One row per visit: its pages, the time spent on them and whether it ended after one.
+
+    ``pages`` carry the raw record text as ``value``; records of equal text count once. An entry
+    page opens a visit, which lasts until the device's next entry page. The latest entry is
+    carried within a device's hour, then from hour to hour, so that a device with very many
+    page views is spread over tasks.
+    """
+    views = pages.select(
+        "mid", "ts", "during_time", F.when(F.col("last_page_id").isNull(), F.col("ts")).alias("entry"),
+        F.expr(f"ts div {MS_PER_HOUR}").alias("hour"), F.sha2("value", 256).alias("record"),
+    ).dropDuplicates(["mid", "ts", "record"])
+    so_far = Window.partitionBy("mid", "hour").orderBy("ts").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.partitionBy("mid").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = views.groupBy("mid", "hour").agg(F.max("entry").alias("latest")).select("mid", "hour", F.max("latest").over(earlier).alias("carried"))
+    placed = views.withColumn("latest", F.max("entry").over(so_far)).join(hours, ["mid", "hour"])
+    visits = placed.withColumn("start_ts", F.coalesce("latest", "carried")).where(F.col("start_ts").isNotNull())
+    return visits.groupBy("mid", "start_ts").agg(
+        F.max("ts").alias("end_ts"), F.count(F.lit(1)).alias("pages"), F.sum("during_time").alias("during_ms")
+    ).withColumn("bounced", F.col("pages") == 1)
+
+
 def user_total(parsed_changes: DataFrame) -> DataFrame:
     """New registered users per day of ``create_time``, from user inserts in the change log."""
     d = F.from_json(F.col("data"), "struct<id:string,create_time:string>")
@@ -306,122 +335,207 @@ def age_bands(ages: DataFrame) -> DataFrame:
 
 # ---- answering logged report calls -----------------------------------------------------
 
+# What the keyword reports show or sum of an order line.
+_LINE_COLUMNS = [
+    "detail_id", "sku_name", "create_time", "order_price", "province_name", "sku_num", "total_amount",
+    "user_age", "user_gender", "split_total_amount",
+]
 
-def _search_calls(requests: DataFrame, endpoints: list[str]) -> DataFrame:
-    return requests.where(F.col("endpoint").isin(*endpoints)).select(
-        "*",
-        date_text(F.col("td")).alias("day"),
-        query_tokens(F.col("item_name")).alias("q"),
-    )
+# Line ids are numbered in blocks of 2**12: a page is found by counting blocks, then ranking
+# only the lines of the blocks it touches.
+_BLOCK_BITS = 12
 
 
-def _distinct_searches(calls: DataFrame) -> DataFrame:
-    return calls.where(F.col("day").isNotNull() & (F.size("q") > 0)).select("day", "q").distinct()
+def _qkey(q: Column) -> Column:
+    # Tokens never contain spaces, so the joined text identifies the token set.
+    return F.array_join(q, " ")
 
 
-def _requested_lines(wide: DataFrame, searches: DataFrame) -> DataFrame:
-    """Wide rows of the days the searches ask about, keyed for search, written once.
+def _searched(requests: DataFrame, wide: DataFrame, endpoints: list[str]) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The keyword calls of ``endpoints``, the order lines of their days, and the product names
+    that match each distinct search (``day, qkey, q, sku_name``).
 
-    The request reports read these rows several times (posting lists, token checks,
-    attributes), so they are materialised instead of recomputing the wide table each time.
+    Searches run over distinct names, which are as many as the catalogue has, not over lines.
+    The days are broadcast, as there are at most a few million dates; so a table stored by
+    day is read for those days only.
     """
-    days = searches.select(F.col("day").alias("create_date")).distinct()
-    lines = wide.join(days, "create_date", "left_semi").select(
-        "detail_id", F.col("create_date").alias("day"), tokens(F.col("sku_name")).alias("tokens"),
-        "sku_name", "user_gender", "user_age", "split_total_amount",
+    calls = requests.where(F.col("endpoint").isin(*endpoints)).select(
+        "*", date_text(F.col("td")).alias("day"), query_tokens(F.col("item_name")).alias("q")
+    ).withColumn("qkey", _qkey(F.col("q")))
+    searches = calls.where(F.col("day").isNotNull() & (F.size("q") > 0)).select("day", "q").distinct()
+    days = F.broadcast(searches.select(F.col("day").alias("create_date")).distinct())
+    asked = wide.join(days, "create_date", "left_semi")
+    lines = materialize(asked.select(F.col("create_date").alias("day"), *_LINE_COLUMNS))
+    names = lines.select("day", "sku_name").distinct().withColumn("tokens", tokens(F.col("sku_name")))
+    return calls, lines, materialize(match_names(names, searches).withColumn("qkey", _qkey(F.col("q"))))
+
+
+def _match_counts(calls: DataFrame, lines: DataFrame, matches: DataFrame) -> DataFrame:
+    per_name = lines.groupBy("day", "sku_name").agg(F.count(F.lit(1)).alias("n"))
+    counts = matches.join(per_name, ["day", "sku_name"]).groupBy("day", "qkey").agg(F.sum("n").alias("n"))
+    return calls.select("request_id", "day", "qkey").join(counts, ["day", "qkey"], "left").select(
+        "request_id", F.coalesce("n", F.lit(0)).cast(T.LongType()).alias("matches")
     )
-    return materialize(lines)
-
-
-def _qkey(q: Column) -> Column:
-    # Tokens never contain spaces, so the joined text identifies the token set.
-    return F.array_join(q, " ")
 
 
 def search_request_totals(requests: DataFrame, wide: DataFrame) -> DataFrame:
     """For every keyword call, the number of its day's lines matching its search text."""
-    calls = _search_calls(requests, ["detailByItem", "statsByItem"])
-    searches = _distinct_searches(calls)
-    matches = match_queries(_requested_lines(wide, searches), searches)
-    counts = matches.groupBy("day", _qkey(F.col("q")).alias("qkey")).agg(F.count(F.lit(1)).alias("n"))
-    keyed = calls.select("request_id", "day", _qkey(F.col("q")).alias("qkey"))
-    return keyed.join(counts, ["day", "qkey"], "left").select(
-        "request_id", F.coalesce("n", F.lit(0)).cast(T.LongType()).alias("matches")
-    )
+    return _match_counts(*_searched(requests, wide, ["detailByItem", "statsByItem"]))
 
 
-def stats_requests(requests: DataFrame, wide: DataFrame) -> DataFrame:
-    """Answer every ``statsByItem`` call by gender or age band (``label``, ``amount``).
-
-    Any ``dim`` other than exactly 'gender' or 'age' gives no rows.
-    """
-    calls = _search_calls(requests, ["statsByItem"]).where(F.col("dim").isin("gender", "age"))
-    searches = _distinct_searches(calls)
-    lines = _requested_lines(wide, searches)
-    attrs = lines.select("detail_id", "user_gender", "user_age", "split_total_amount")
-    rows = materialize(match_queries(lines, searches).join(attrs, "detail_id").withColumn("qkey", _qkey(F.col("q"))))
+def _sales_answers(calls: DataFrame, lines: DataFrame, matches: DataFrame) -> DataFrame:
+    """``request_id, position, label, amount`` of every sales call by gender or age band."""
+    sales = lines.groupBy("day", "sku_name", "user_gender", "user_age").agg(
+        F.sum("split_total_amount").alias("amount"), F.count(F.lit(1)).alias("lines")
+    )
+    rows = materialize(matches.join(sales, ["day", "sku_name"]).groupBy("day", "qkey", "user_gender", "user_age").agg(
+        F.sum("amount").alias("amount"), F.sum("lines").alias("lines")
+    ))
     rank = Window.partitionBy("day", "qkey").orderBy(F.desc("lines"), F.asc("k"))
 
     def top(key: Column) -> DataFrame:
         grouped = rows.where(key.isNotNull()).groupBy("day", "qkey", key.alias("k")).agg(
-            F.sum("split_total_amount").cast(AMOUNT).alias("amount"), F.count(F.lit(1)).alias("lines")
+            F.sum("amount").cast(AMOUNT).alias("amount"), F.sum("lines").alias("lines")
         )
-        return grouped.withColumn("_rank", F.row_number().over(rank)).where(F.col("_rank") <= TOP_GROUPS)
+        return grouped.withColumn("position", F.row_number().over(rank)).where(F.col("position") <= TOP_GROUPS)
 
     genders = top(F.col("user_gender")).select(
-        "day", "qkey", F.lit("gender").alias("dim"), _gender_label(F.col("k")).alias("label"), "amount"
+        "day", "qkey", F.lit("gender").alias("dim"), "position", _gender_label(F.col("k")).alias("label"), "amount"
     )
     per_query = top(F.col("user_age")).groupBy("day", "qkey").agg(
         F.collect_list(F.struct(F.col("k").alias("age"), "amount")).alias("a")
     )
     bands = per_query.select(
         "day", "qkey", F.explode(_band_rows(F.col("a"), lambda x: x["amount"], lambda x: x["age"])).alias("b")
-    ).select("day", "qkey", F.lit("age").alias("dim"), F.col("b.band").alias("label"), F.col("b.amount").alias("amount"))
-    answers = genders.unionByName(bands)
-    keyed = calls.select("request_id", "day", "dim", _qkey(F.col("q")).alias("qkey"))
-    return keyed.join(answers, ["day", "qkey", "dim"], "inner").select("request_id", "label", "amount")
+    ).select("day", "qkey", F.lit("age").alias("dim"), "b.position", F.col("b.band").alias("label"), "b.amount")
+    return calls.select("request_id", "day", "dim", "qkey").join(
+        genders.unionByName(bands), ["day", "qkey", "dim"]
+    ).select("request_id", "position", "label", "amount")
+
+
+def stats_requests(requests: DataFrame, wide: DataFrame) -> DataFrame:
+    """Answer every ``statsByItem`` call by gender or age band (``label``, ``amount``).
+
+    Any ``dim`` other than exactly 'gender' or 'age' gives no rows.
+    """
+    wanted = requests.where(F.col("dim").isin("gender", "age"))
+    return _sales_answers(*_searched(wanted, wide, ["statsByItem"])).select("request_id", "label", "amount")
+
+
+def _pages(calls: DataFrame, lines: DataFrame, matches: DataFrame) -> DataFrame:
+    """The lines on every paged call's page: ``request_id, row_no`` and the line's columns.
+
+    Matches of a search are numbered by name token count, then ``detail_id``. Counts per block
+    of ids tell which blocks a page touches, and only their lines are ranked, each block by
+    itself: a deep page never sorts all matches of a search in one task.
+    """
+    last = F.col("page_no").cast("long") * F.col("page_size")
+    spans = calls.select("request_id", "day", "qkey", (last - F.col("page_size")).alias("_first"), last.alias("_last"))
+    block = ["day", "qkey", "n_tokens", "block"]
+    found = materialize(
+        matches.withColumn("n_tokens", F.size(tokens(F.col("sku_name")))).join(lines, ["day", "sku_name"])
+        .withColumn("block", F.shiftright("detail_id", _BLOCK_BITS))
+    )
+    earlier = Window.partitionBy("day", "qkey").orderBy("n_tokens", "block").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = found.groupBy(*block).agg(F.count(F.lit(1)).alias("n")).withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    touched = spans.join(sizes, ["day", "qkey"]).where(
+        (F.col("before") < F.col("_last")) & (F.col("before") + F.col("n") > F.col("_first"))
+    )
+    within = F.row_number().over(Window.partitionBy(*block).orderBy("detail_id"))
+    ranked = found.join(touched.select(*block, "before").distinct(), block).withColumn("row_no", F.col("before") + within)
+    return touched.select("request_id", *block, "_first", "_last").join(ranked, block).where(
+        (F.col("row_no") > F.col("_first")) & (F.col("row_no") <= F.col("_last"))
+    ).withColumn("sku_name", highlight(F.col("sku_name"), F.col("q"))).select("request_id", "row_no", *_LINE_COLUMNS)
+
+
+def _with_pages(requests: DataFrame) -> DataFrame:
+    """Calls with page number and size, 1 and 20 by default; those below 1 are left out."""
+    return requests.withColumns({
+        "page_no": F.coalesce("page_no", F.lit(1)), "page_size": F.coalesce("page_size", F.lit(DEFAULT_PAGE_SIZE)),
+    }).where((F.col("page_no") >= 1) & (F.col("page_size") >= 1))
 
 
 def detail_requests(requests: DataFrame, wide: DataFrame) -> DataFrame:
     """Answer every ``detailByItem`` call with its page of highlighted matches.
 
-    Page number and size default to 1 and 20; a value below 1 gives no rows. Matches of a
-    search are numbered by name token count, then ``detail_id``. Only the ranks up to the
-    deepest requested page are kept, and Spark applies that limit per task before the
-    shuffle, so no search's full match list meets in one task.
+    Page number and size default to 1 and 20; a value below 1 gives no rows.
     """
-    calls = _search_calls(requests, ["detailByItem"]).select(
-        "request_id", "day", "q",
-        F.coalesce("page_no", F.lit(1)).alias("page_no"),
-        F.coalesce("page_size", F.lit(DEFAULT_PAGE_SIZE)).alias("page_size"),
-    ).where((F.col("page_no") >= 1) & (F.col("page_size") >= 1))
-    deepest = calls.agg(F.max(F.col("page_no").cast("long") * F.col("page_size")).alias("d")).first()["d"]
-    if deepest is None:
-        deepest = 0
-    searches = _distinct_searches(calls)
-    lines = _requested_lines(wide, searches)
-    matches = match_queries(lines, searches)
-    names = lines.select("detail_id", "sku_name", F.size("tokens").alias("n_tokens"))
-    ranked = (
-        matches.join(names, "detail_id")
-        .withColumn("qkey", _qkey(F.col("q")))
-        .withColumn("row_no", F.row_number().over(Window.partitionBy("day", "qkey").orderBy("n_tokens", "detail_id")))
-        .where(F.col("row_no") <= F.lit(int(deepest)))
-    )
-    keyed = calls.select(
-        "request_id", "day", _qkey(F.col("q")).alias("qkey"),
-        ((F.col("page_no").cast("long") - 1) * F.col("page_size")).alias("_first"),
-        (F.col("page_no").cast("long") * F.col("page_size")).alias("_last"),
-    )
-    paged = keyed.join(ranked, ["day", "qkey"], "inner").where(
-        (F.col("row_no") > F.col("_first")) & (F.col("row_no") <= F.col("_last"))
+    pages = _pages(*_searched(_with_pages(requests), wide, ["detailByItem"]))
+    return pages.select("request_id", "row_no", "detail_id", "sku_name")
+
+
+def dau_realtime_requests(requests: DataFrame, visits: DataFrame) -> DataFrame:
+    """The full DAU report (see :func:`dau_realtime`) for every ``dauRealtime`` call.
+
+    A ``td`` that is not a ``yyyy-MM-dd`` date gives no rows. Only the days asked for are read
+    of a table stored by day.
+    """
+    calls = requests.where(F.col("endpoint") == "dauRealtime").select(
+        "request_id", date_text(F.col("td")).alias("day")
+    ).where(F.col("day").isNotNull())
+    series = F.explode(F.array(
+        F.struct(F.lit("dauTd").alias("series"), F.col("day").alias("dt")),
+        F.struct(F.lit("dauYd").alias("series"), F.date_sub("day", 1).alias("dt")),
+    ))
+    asked = calls.select("request_id", series.alias("s")).select("request_id", "s.series", "s.dt")
+    read = visits.join(F.broadcast(asked.select("dt").distinct()), "dt", "left_semi")
+    hours = read.groupBy("dt", "hr").agg(F.count(F.lit(1)).alias("devices"))
+    totals = hours.groupBy(F.col("dt").alias("day")).agg(F.sum("devices").alias("devices"))
+    total_rows = calls.join(totals, "day", "left").select(
+        "request_id", F.lit("dauTotal").alias("series"), F.lit(None).cast("string").alias("hr"),
+        F.coalesce("devices", F.lit(0)).cast(T.LongType()).alias("devices"),
+    )
+    return total_rows.unionByName(asked.join(hours, "dt").select("request_id", "series", "hr", "devices"))
+
+
+def responses(requests: DataFrame, visits: DataFrame, wide: DataFrame) -> DataFrame:
+    """``request_id, response``: the JSON document that answers each report call.
+
+    ``dauRealtime`` gives the day's total and both days' hours, ``statsByItem`` a list of names
+    and values, ``detailByItem`` the number of matches and one page of them ({} for a day
+    without orders). Calls that cannot be answered get null. Equal calls are answered once.
+    ``visits`` and ``wide`` may be tables stored by day; only the days asked for are read.
+    """
+    parameters = ["endpoint", "td", "item_name", "dim", "page_no", "page_size"]
+    calls = materialize(requests.select(*parameters).distinct().withColumn("request_id", F.monotonically_increasing_id()))
+
+    rows = dau_realtime_requests(calls, visits)
+
+    def hours(series: str) -> Column:
+        return F.map_from_entries(F.collect_list(F.when(F.col("series") == series, F.struct("hr", "devices")))).alias(series)
+
+    total = F.max(F.when(F.col("series") == "dauTotal", F.col("devices"))).alias("dauTotal")
+    active = rows.groupBy("request_id").agg(total, hours("dauTd"), hours("dauYd")).select(
+        "request_id", F.to_json(F.struct("dauTotal", "dauTd", "dauYd")).alias("response")
     )
-    return paged.select(
-        "request_id",
-        F.col("row_no").cast(T.LongType()).alias("row_no"),
-        "detail_id",
-        highlight(F.col("sku_name"), F.col("q")).alias("sku_name"),
+
+    sales_call = (F.col("endpoint") == "statsByItem") & F.col("dim").isin("gender", "age")
+    keyword_calls = _with_pages(calls.where(F.col("endpoint") == "detailByItem")).unionByName(calls.where(sales_call))
+    searched, lines, matches = _searched(keyword_calls.where(F.col("item_name").isNotNull()), wide, ["statsByItem", "detailByItem"])
+    searched = searched.where(F.col("day").isNotNull())
+
+    stats = searched.where(F.col("endpoint") == "statsByItem")
+    labels = _sales_answers(stats, lines, matches).groupBy("request_id").agg(
+        F.array_sort(F.collect_list(F.struct("position", F.col("label").alias("name"), F.col("amount").alias("value")))).alias("a")
     )
+    named = F.transform("a", lambda x: F.struct(x["name"].alias("name"), x["value"].alias("value")))
+    sold = stats.join(labels, "request_id", "left").select("request_id", F.coalesce(F.to_json(named), F.lit("[]")).alias("response"))
+
+    details = searched.where(F.col("endpoint") == "detailByItem")
+    shown = [c for c in _LINE_COLUMNS if c not in ("detail_id", "split_total_amount")]
+    pages = _pages(details, lines, matches).groupBy("request_id").agg(
+        F.array_sort(F.collect_list(F.struct("row_no", F.struct(*shown).alias("line")))).alias("a")
+    ).select("request_id", F.transform("a", lambda x: x["line"]).alias("detail"))
+    asked_days = F.broadcast(details.select(F.col("day").alias("create_date")).distinct())
+    open_days = wide.join(asked_days, "create_date", "left_semi").select(F.col("create_date").alias("day"), F.lit(True).alias("has_orders")).distinct()
+    document = F.to_json(F.struct(F.col("matches").alias("total"), F.coalesce("detail", F.array().cast(pages.schema["detail"].dataType)).alias("detail")))
+    listed = details.join(_match_counts(details, lines, matches), "request_id").join(pages, "request_id", "left").join(open_days, "day", "left").select(
+        "request_id", F.when(F.col("has_orders"), document).otherwise("{}").alias("response")
+    )
+
+    answers = calls.join(active.unionByName(sold).unionByName(listed), "request_id").select(*[F.col(c).alias(f"_{c}") for c in parameters], "response")
+    same = [requests[c].eqNullSafe(answers[f"_{c}"]) for c in parameters]
+    return requests.join(answers, same, "left").select("request_id", "response")
 
 
 # ---- purpose-built dashboard tiles -------------------------------------------------------

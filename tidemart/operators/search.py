@@ -3,9 +3,8 @@
 A line matches a search text when its product name's tokens include every token of the
 text, in any order (see :mod:`tidemart.functions.text` for tokens). Parquet has no text
 index, so one search scans the day's lines. Many searches at once (a day of logged
-report calls) use an inverted index instead of pairing every call with every line:
-each distinct search probes the posting list of its rarest token, and only those
-candidates are checked for the remaining tokens.
+report calls) use an inverted index of product names: each distinct search probes the
+posting list of its rarest token, and only those candidates are checked for the others.
 """
 
 from __future__ import annotations
@@ -58,36 +57,23 @@ def page_of_matches(matches: DataFrame, page_no: int, page_size: int) -> DataFra
     return numbered.drop("_n_tokens")
 
 
-def match_queries(lines: DataFrame, queries: DataFrame) -> DataFrame:
-    """All (day, q, detail_id) where line ``detail_id`` of ``day`` matches token set ``q``.
+def match_names(names: DataFrame, queries: DataFrame) -> DataFrame:
+    """All (day, q, sku_name) where a product name of ``day`` has every token of ``q``.
 
-    ``lines`` has ``detail_id, day, tokens``; ``queries`` has distinct ``day, q`` with
-    ``q`` a non-empty distinct token array. Each query is answered from the posting list
+    ``names`` has distinct ``day, sku_name`` and ``tokens``; ``queries`` has distinct ``day, q``
+    with ``q`` a non-empty distinct token array. Each query is answered from the posting list
     of its rarest token on that day, then checked for the rest of its tokens.
     """
-    posting = lines.select("day", "detail_id", F.explode(F.array_distinct("tokens")).alias("token"))
+    posting = names.select("day", "sku_name", "tokens", F.explode(F.array_distinct("tokens")).alias("token"))
     asked = queries.select("day", "q", F.explode("q").alias("token"))
-    wanted_terms = asked.select("day", "token").distinct()
-    freq = posting.join(wanted_terms, ["day", "token"], "left_semi").groupBy("day", "token").agg(
+    freq = posting.join(asked.select("day", "token").distinct(), ["day", "token"], "left_semi").groupBy("day", "token").agg(
         F.count(F.lit(1)).alias("n")
     )
     rarest = (
         asked.join(freq, ["day", "token"], "left")
-        .withColumn("n", F.coalesce("n", F.lit(0)))
         .groupBy("day", "q")
-        .agg(F.min(F.struct("n", "token")).alias("r"))
+        .agg(F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "token")).alias("r"))
         .where(F.col("r.n") > 0)
         .select("day", "q", F.col("r.token").alias("token"))
     )
-    candidates = rarest.join(posting, ["day", "token"], "inner").select("day", "q", "detail_id")
-    named = lines.select("detail_id", "tokens")
-    return (
-        candidates.join(named, "detail_id", "inner")
-        .where(contains_all(F.col("tokens"), F.col("q")))
-        .select("day", "q", "detail_id")
-    )
-
-
-def search_lines(wide: DataFrame) -> DataFrame:
-    """Wide rows keyed for search: ``detail_id, day, tokens``."""
-    return wide.select("detail_id", F.col("create_date").alias("day"), tokens(F.col("sku_name")).alias("tokens"))
+    return rarest.join(posting, ["day", "token"]).where(contains_all(F.col("tokens"), F.col("q"))).select("day", "q", "sku_name")

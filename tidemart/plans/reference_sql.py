@@ -417,8 +417,36 @@ WHERE c.endpoint = 'statsByItem' AND c.dim = 'gender'
 UNION ALL
 SELECT c.request_id, b.label, b.amount FROM calls c JOIN bands b ON c.day = b.day AND c.q = b.q
 WHERE c.endpoint = 'statsByItem' AND c.dim = 'age'""")
+DAU_REALTIME_REPORT_REQUESTS = _with(_LOG + [
+    ("calls", f"SELECT request_id, {_date('td')} AS day FROM report_requests WHERE endpoint = 'dauRealtime'"),
+    ("hours", "SELECT dt, hr, count(*) AS devices FROM first_visit GROUP BY dt, hr"),
+    ("totals", "SELECT dt, CAST(sum(devices) AS BIGINT) AS devices FROM hours GROUP BY dt"),
+], """
+SELECT request_id, 'dauTotal' AS series, NULL AS hr, COALESCE(devices, 0) AS devices
+FROM calls LEFT JOIN totals ON dt = day WHERE day IS NOT NULL
+UNION ALL SELECT request_id, 'dauTd', hr, devices FROM calls JOIN hours ON dt = day
+UNION ALL SELECT request_id, 'dauYd', hr, devices FROM calls JOIN hours ON dt = day - 1""")
+DEVICE_RETENTION = _with(_LOG + [
+    ("seen", "SELECT dt, min(dt) OVER (PARTITION BY mid) AS cohort_day FROM first_visit WHERE dt IS NOT NULL"),
+], "SELECT cohort_day, CAST(dt - cohort_day AS INTEGER) AS days_later, count(*) AS devices FROM seen GROUP BY ALL")
+VISIT_SUMMARY = _with(_LOG + [
+    ("views", "SELECT DISTINCT mid, ts, during_time, last_page_id, value FROM log_pages"),
+    ("entries", "SELECT DISTINCT mid, ts AS start_ts FROM views WHERE last_page_id IS NULL"),
+    ("placed", "SELECT v.*, e.start_ts FROM views v ASOF JOIN entries e ON v.mid = e.mid AND v.ts >= e.start_ts"),
+], """
+SELECT mid, start_ts, max(ts) AS end_ts, count(*) AS pages, CAST(sum(during_time) AS BIGINT) AS during_ms, count(*) = 1 AS bounced
+FROM placed GROUP BY mid, start_ts""")
+SKU_INFO_DIM = _with(_CHANGES, f"""
+SELECT id, {_int("(data::JSON->>'$.spu_id')")} AS spu_id, {_int("(data::JSON->>'$.category3_id')")} AS category3_id,
+       {_int("(data::JSON->>'$.tm_id')")} AS tm_id, TRY_CAST(data::JSON->>'$.price' AS DECIMAL(18,2)) AS price,
+       data::JSON->>'$.sku_name' AS sku_name
+FROM cdc_dimensions WHERE table_name = 'sku_info'""")
 
 QUERIES = {
+    "dau_realtime_report_requests": DAU_REALTIME_REPORT_REQUESTS,
+    "device_retention": DEVICE_RETENTION,
+    "visit_summary": VISIT_SUMMARY,
+    "sku_info_dim": SKU_INFO_DIM,
     "log_parse": LOG_PARSE,
     "log_rejects": LOG_REJECTS,
     "log_errors": LOG_ERRORS,

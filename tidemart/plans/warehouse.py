@@ -263,11 +263,6 @@ def dau_wide_as_arrived(spark: SparkSession, root: str, as_of: dt.date = AGES_AS
     )
 
 
-def day_scan_rows(stored: DataFrame, day: dt.date) -> DataFrame:
-    """Devices stored for one day of a table partitioned by ``dt``."""
-    return stored.where(F.col("dt") == F.lit(day)).select("mid")
-
-
 # ---- queries: DAU reports ------------------------------------------------------------------
 
 
@@ -297,9 +292,32 @@ def dau_report_requests(spark: SparkSession, root: str) -> DataFrame:
     return reports.dau_requests(w.requests, w.first_visits)
 
 
+def dau_realtime_report_requests(spark: SparkSession, root: str) -> DataFrame:
+    """The full DAU report for every logged call."""
+    w = Warehouse(spark, root)
+    return reports.dau_realtime_requests(w.requests, w.first_visits)
+
+
+def report_service_job(spark: SparkSession, root: str) -> DataFrame:
+    """Store active devices and wide orders by day, then answer every logged call from these tables."""
+    w = Warehouse(spark, root)
+    visits = materialize(w.first_visits.select("dt", "mid", "hr"), partition_by="dt")
+    return reports.responses(w.requests, visits, materialize(w.wide, partition_by="create_date"))
+
+
 # ---- queries: dashboard tiles -------------------------------------------------------------
 
 
+def device_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Devices by the day they were first seen and the days until they were active again."""
+    return reports.device_retention(Warehouse(spark, root).first_visits)
+
+
+def visit_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Length and time of every visit, for bounce rate and visit length."""
+    return reports.visit_summary(Warehouse(spark, root).pages)
+
+
 def pv_by_hour(spark: SparkSession, root: str) -> DataFrame:
     """Page views per UTC day and hour."""
     return reports.pv_by_hour(Warehouse(spark, root).pages)
@@ -409,6 +427,11 @@ def province_dim(spark: SparkSession, root: str) -> DataFrame:
     return Warehouse(spark, root).provinces
 
 
+def sku_info_dim(spark: SparkSession, root: str) -> DataFrame:
+    """Typed current products, deleted ones included."""
+    return dimensions.sku_dim(Warehouse(spark, root).current_dimensions)
+
+
 # ---- queries: orders ------------------------------------------------------------------------
 
 

@@ -35,12 +35,14 @@ from tidemart import schemas
 from tidemart.functions.timefmt import as_date
 from tidemart.operators import cdc, dau, dimensions, logs, orders
 from tidemart.operators.keyed import keep_first
-from tidemart.session import new_run_dir
+from tidemart.session import materialize, new_run_dir
 from tidemart.sources import streams, tables
 from tidemart.streaming.sinks import append_batch, read_merged, read_table, read_topics, write_topics
 
 BATCH_INTERVAL = "5 seconds"
-JOIN_WATERMARK = "24 hours"
+# The order join pairs headers and lines that arrive at most so long after each other. Records
+# of different topic partitions may be read out of arrival order by as much as the disorder.
+JOIN_WINDOW, JOIN_DISORDER = "24 hours", "10 minutes"
 
 # A provider of the current dimension rows (``table_name, id, seq, op, data``); jobs call
 # it once per micro-batch so enrichment sees dimension changes made while they run.
@@ -178,13 +180,10 @@ def build_dau(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        dims = dimension_source().persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            users, provinces = dimensions.user_dim(dims, as_of), dimensions.province_dim(dims)
-            rows = dau.enrich_visits(batch_first_visits(batch), users, provinces)
-            append_batch(rows.select(*schemas.DAU_WIDE_COLUMNS, "value"), table, "dt", batch_id)
-        finally:
-            dims.unpersist()
+        dims = dimension_source()
+        users, provinces = dimensions.user_dim(dims, as_of), dimensions.province_dim(dims)
+        rows = dau.enrich_visits(batch_first_visits(batch), users, provinces)
+        append_batch(rows.select(*schemas.DAU_WIDE_COLUMNS, "value"), table, "dt", batch_id)
 
     return _start(raw_stream, handle, checkpoint, "dau", once)
 
@@ -257,20 +256,20 @@ def build_order_wide(
 ) -> StreamingQuery:
     """Join header and line insert streams into the wide order table at ``table``.
 
-    A stream-stream inner join on the order id: each side is held in state until the
-    watermark (24 hours behind the latest arrival) passes, and a pair joins only when
-    the two arrived at most 24 hours apart, in either order. Matched rows are enriched
+    A stream-stream inner join on the order id: a pair joins only when the two arrived at
+    most 24 hours apart, in either order, and each side is held in state for that long (and
+    the few minutes that partitions may be out of step). Matched rows are enriched
     with the current dimensions and merged by ``detail_id`` into a table partitioned by
     the header's ``create_date``; copies of a line collapse to the smallest ``seq``.
     """
     headers, lines = order_insert_streams(changes_stream, routes)
-    h = headers.withWatermark("arrived_at", JOIN_WATERMARK).select(
+    h = headers.withWatermark("arrived_at", JOIN_DISORDER).select(
         *[F.col(c).alias(f"h_{c}") for c in headers.columns]
     )
-    ln = lines.withWatermark("arrived_at", JOIN_WATERMARK).select(
+    ln = lines.withWatermark("arrived_at", JOIN_DISORDER).select(
         *[F.col(c).alias(f"l_{c}") for c in lines.columns]
     )
-    window = F.expr(f"INTERVAL {JOIN_WATERMARK}")
+    window = F.expr(f"INTERVAL {JOIN_WINDOW}")
     joined = ln.join(
         h,
         (ln["l_order_id"] == h["h_id"])
@@ -282,18 +281,15 @@ def build_order_wide(
     def handle(batch: DataFrame, batch_id: int) -> None:
         # One row per line: its copy with the smallest seq, joined to the header's.
         pairs = keep_first(batch, ["l_id"], ["l_seq", "h_seq"], [c for c in batch.columns if c != "l_id"])
-        pairs = pairs.persist(StorageLevel.MEMORY_AND_DISK)
-        dims = dimension_source().persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            head = pairs.select(*[F.col(f"h_{c}").alias(c) for c in headers.columns]).dropDuplicates(["id"])
-            line = pairs.select(*[F.col(f"l_{c}").alias(c) for c in lines.columns], F.col("h_seq").alias("header_seq"))
-            enriched = orders.enrich_headers(head, dimensions.user_dim(dims, as_of), dimensions.province_dim(dims))
-            wide = orders.wide_rows(line, enriched)
-            keyed = line.select(F.col("id").alias("detail_id"), F.col("seq").alias("line_seq"), "header_seq")
-            append_batch(wide.join(keyed, "detail_id"), table, "create_date", batch_id)
-        finally:
-            dims.unpersist()
-            pairs.unpersist()
+        pairs = pairs.withColumnsRenamed({f"h_{c}": c for c in headers.columns})
+        dims = dimension_source()
+        wide = orders.enrich_headers(pairs, dimensions.user_dim(dims, as_of), dimensions.province_dim(dims))
+        from_line = {"detail_id": "l_id", **{c: f"l_{c}" for c in orders.LINE_VALUES}}
+        rows = wide.select(
+            *[F.col(from_line.get(c, c)).alias(c) for c in schemas.ORDER_WIDE_COLUMNS],
+            F.col("l_seq").alias("line_seq"), F.col("seq").alias("header_seq"),
+        )
+        append_batch(rows, table, "create_date", batch_id)
 
     return _start(joined, handle, checkpoint, "order_wide", once)
 
@@ -324,14 +320,10 @@ def read_order_table(spark: SparkSession, table: str) -> DataFrame:
 
 
 def _changes_dimensions(spark: SparkSession, root: str) -> DimensionSource:
-    """Current dimensions computed from the folder's change log (re-read on every call)."""
-
-    def load() -> DataFrame:
-        routed = cdc.route(cdc.normalize(cdc.parse_changes(tables.db_changes(spark, root))),
-                           tables.table_routes(spark, root))
-        return cdc.dimensions(cdc.dimension_changes(routed))
-
-    return load
+    """Current dimensions of the folder's change log, written once, by table."""
+    routed = cdc.route(cdc.normalize(cdc.parse_changes(tables.db_changes(spark, root))), tables.table_routes(spark, root))
+    stored = materialize(cdc.dimensions(cdc.dimension_changes(routed)), partition_by="table_name")
+    return lambda: stored
 
 
 def log_split_job(spark: SparkSession, root: str) -> DataFrame:
