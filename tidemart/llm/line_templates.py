@@ -19,6 +19,8 @@ from tidemart.session import materialize
 LEADING = 3
 #: Share of places in which a line must equal the leaf's template to belong to it.
 ALIKE = 0.7
+#: 64-bit words of the bitmaps that tell which rows a join may need (2 MB).
+BITMAP_WORDS = 1 << 18
 
 
 def _lines(docs: DataFrame, min_words: int) -> DataFrame:
@@ -28,14 +30,38 @@ def _lines(docs: DataFrame, min_words: int) -> DataFrame:
     lines would cost more than all the rest.
     """
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key")).where("text is not null")
-    lines = keyed.select("doc_id", "key", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    masked = F.when(F.col("line").rlike("[0-9]"), F.regexp_replace("line", "[^ ]*[0-9][^ ]*", "<*>")).otherwise(F.col("line"))
-    lines = lines.select("doc_id", "key", "at", F.octet_length("line").alias("size"), masked.alias("masked"))
+
+    def mask(line):
+        masked = F.when(line.rlike("[0-9]"), F.regexp_replace(line, "[^ ]*[0-9][^ ]*", "<*>")).otherwise(line)
+        return F.struct(F.octet_length(line).alias("size"), masked.alias("masked"))
+
+    # Masked inside the generator, and without the filters an inner one adds, so it is done once per line.
+    lines = keyed.select("doc_id", "key", F.posexplode_outer(F.transform(F.split("text", "\n"), mask)).alias("at", "line"))
+    lines = lines.select("doc_id", "key", "at", "line.size", "line.masked")
     spaces = F.octet_length("masked") - F.octet_length(F.replace("masked", F.lit(" "), F.lit("")))
     lines = lines.withColumn("n_words", spaces + 1).where(F.col("n_words") >= min_words)
     return lines.withColumn("leaf", F.xxhash64("n_words", F.substring_index("masked", " ", LEADING)))
 
 
+def _may_hold(hashes: DataFrame):
+    """A test whether a 64-bit hash may be in the one column of ``hashes``; it never misses one.
+
+    The test is a bitmap of fixed size that every task gets. It keeps most rows out of the
+    shuffle of a join that follows; the more hashes there are, the fewer rows it keeps out.
+    """
+    slot = F.pmod(F.col(hashes.columns[0]), F.lit(64 * BITMAP_WORDS))
+    rows = hashes.select(slot.alias("slot")).selectExpr("slot div 64 as word", "shiftleft(1L, cast(slot % 64 as int)) as bits")
+    rows = rows.groupBy("word").agg(F.bit_or("bits").alias("bits")).union(hashes.sparkSession.range(BITMAP_WORDS).selectExpr("id", "0L"))
+    rows = rows.groupBy("word").agg(F.bit_or("bits").alias("bits"))
+    bitmap = materialize(rows.agg(F.transform(F.array_sort(F.collect_list(F.struct("word", "bits"))), lambda x: x["bits"]).alias("bitmap")))
+
+    def test(column: str):
+        slot = F.pmod(F.col(column), F.lit(64 * BITMAP_WORDS))
+        return F.getbit(F.get(bitmap.scalar(), F.shiftright(slot, 6).cast("int")), (slot % 64).cast("int")) == 1
+
+    return test
+
+
 def recurring_lines(docs: DataFrame, min_docs: int = 3, min_words: int = 5) -> DataFrame:
     """Lines of ``docs`` whose template occurs in at least ``min_docs`` documents.
 
@@ -45,16 +71,18 @@ def recurring_lines(docs: DataFrame, min_docs: int = 3, min_words: int = 5) -> D
     lines = _lines(docs, min_words).withColumn("line", F.xxhash64("masked"))
     places = materialize(lines.select("doc_id", "key", "at", "size", "line", "leaf"))
     in_docs = places.select("leaf", "line", "doc_id").distinct().groupBy("leaf", "line").agg(F.count("*").alias("docs"))
-    leaves = in_docs.groupBy("leaf").agg(F.sum("docs").alias("leaf_docs"), F.count("*").alias("kinds"), F.max(F.struct("docs", "line")).alias("top"))
-    leaves = materialize(leaves.where(F.col("leaf_docs") >= min_docs).select("leaf", "kinds", F.col("top.line").alias("top")))
-    # Only leaves with several kinds of line need the words themselves.
-    mixed = leaves.where("kinds > 1")
-    kinds = materialize(lines.join(mixed, "leaf").groupBy("leaf", "line").agg(F.split(F.any_value("masked"), " ").alias("words"), F.any_value("top").alias("top")))
+    leaves = in_docs.groupBy("leaf").agg(F.sum("docs").alias("leaf_docs"), F.max(F.struct("docs", "line")).alias("top"))
+    leaves = materialize(leaves.where(F.col("leaf_docs") >= min_docs).select("leaf", F.col("top.line").alias("top")))
+    # Only lines under these leaves can recur; the words of the others are never moved.
+    in_leaves = _may_hold(leaves.select("leaf"))
+    kinds = lines.where(in_leaves("leaf")).groupBy("leaf", "line").agg(F.any_value("masked").alias("masked"))
+    kinds = materialize(kinds.join(leaves, "leaf").select("leaf", "line", "top", F.split("masked", " ").alias("words")))
     tops = kinds.where("line = top").select("leaf", F.col("words").alias("template"))
     same = F.aggregate(F.zip_with("words", "template", lambda a, b: (a == b).cast("int")), F.lit(0), lambda total, x: total + x)
-    belongs = kinds.join(tops, "leaf").where(same >= ALIKE * F.size("words")).select("leaf", "line", F.col("top").alias("template"))
-    assigned = places.join(leaves.select("leaf"), "leaf").join(belongs, ["leaf", "line"], "left")
-    assigned = assigned.select("doc_id", "key", "at", "size", F.xxhash64("leaf", F.coalesce("template", "line")).alias("template"))
+    belongs = (F.col("line") == F.col("top")) | (same >= ALIKE * F.size("words"))
+    templates = kinds.join(tops, "leaf").select("line", F.when(belongs, F.col("top")).otherwise(F.col("line")).alias("template"))
+    # Equal lines have equal leaves, so the line alone is the key.
+    assigned = places.where(in_leaves("leaf")).join(templates, "line").select("doc_id", "key", "at", "size", "template")
     common = assigned.select("template", "doc_id").distinct().groupBy("template").count().where(F.col("count") >= min_docs).select("template")
     return assigned.join(common, "template").select("key", "at", "size", "template")
 
@@ -66,12 +94,15 @@ def drop_boilerplate(docs: DataFrame, min_docs: int = 3, min_words: int = 5, cop
     copies, and stay whole. Null and empty texts stay as they are; all rows and columns stay.
     If ``docs`` has a column lines_dropped of its own, it is replaced.
     """
-    found = recurring_lines(docs, min_docs, min_words)
-    per_doc = found.groupBy("key").agg(F.sum("size").alias("recurring"), F.collect_list("at").alias("places"))
-    keys = docs.withColumn("lines_dropped", F.xxhash64("doc_id", "text"))
-    per_doc = per_doc.select(F.col("key").alias("lines_dropped"), F.struct("recurring", "places").alias("found"))
-    both = keys.join(per_doc, "lines_dropped", "left")
-    drop = F.when(F.col("found.recurring") <= copied * F.octet_length("text"), F.col("found.places"))
+    recurring = recurring_lines(docs, min_docs, min_words)
+    per_doc = materialize(recurring.groupBy("key").agg(F.struct(F.sum("size").alias("size"), F.collect_list("at").alias("places")).alias("found")))
+    per_doc = per_doc.withColumnRenamed("key", "lines_dropped")
+    keys, has_some = docs.withColumn("lines_dropped", F.xxhash64("doc_id", "text")), _may_hold(per_doc.select("lines_dropped"))("lines_dropped")
+    columns = [c for c in docs.columns if c != "lines_dropped"]
+    found = per_doc["found"]
+    drop = F.when(found["size"] <= copied * F.octet_length("text"), found["places"])
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, at: ~F.array_contains(drop, at)), "\n")
-    text = F.when(drop.isNotNull(), kept).otherwise(F.col("text"))
-    return both.select(*[text.alias(c) if c == "text" else F.col(c) for c in docs.columns if c != "lines_dropped"], F.coalesce(F.size(drop), F.lit(0)).alias("lines_dropped"))
+    text = F.when(drop.isNotNull(), kept).otherwise(F.col("text")).alias("text")
+    changed = keys.where(has_some).join(per_doc, "lines_dropped", "left")
+    changed = changed.select(*[text if c == "text" else keys[c] for c in columns], F.coalesce(F.size(drop), F.lit(0)).alias("lines_dropped"))
+    return changed.union(keys.where(~has_some).select(*columns, F.lit(0).alias("lines_dropped")))
