@@ -84,6 +84,7 @@ def recurring_lines(docs: DataFrame, min_docs: int = 3, min_words: int = 5) -> D
     # Equal lines have equal leaves, so the line alone is the key.
     assigned = places.where(in_leaves("leaf")).join(templates, "line").select("doc_id", "key", "at", "size", "template")
     common = assigned.select("template", "doc_id").distinct().groupBy("template").count().where(F.col("count") >= min_docs).select("template")
+    common = materialize(common)  # read from a table, so that Spark can split the join at a very frequent template
     return assigned.join(common, "template").select("key", "at", "size", "template")
 
 
