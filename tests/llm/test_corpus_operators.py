@@ -127,6 +127,13 @@ def test_boilerplate_goes_and_copies_stay(spark):
     assert texts == sorted((d or -1, "\n".join(x for x in (t or "").split("\n") if not x.startswith("Visit our"))) for d, t in rows)
 
 
+def test_boilerplate_goes_from_short_texts_and_from_copies(spark):
+    notice, copy = "Read about all offers of the season in our shop", "\n".join(prose(12) for _ in range(5))
+    texts = {**{i: prose(30) for i in range(20)}, 30: prose(3), **{i: copy for i in range(40, 44)}}
+    docs = documents(spark, [(i, f"{notice}\n{text}") for i, text in texts.items()])
+    assert {r.doc_id: r.text for r in line_templates.drop_boilerplate(docs).collect()} == texts
+
+
 def test_near_duplicate_groups_equal_brute_force(spark):
     base, rows = prose(200).split(), list(ODD)
     for i in range(40):

@@ -3,14 +3,16 @@
 As a log parser does, each line is put under its number of words and its first words, with
 words that hold digits as variables. Under such a leaf the most frequent line is the
 template; lines that agree with it in most places belong to it, so fields that vary do not
-hide a template. Templates that recur across documents are boilerplate. Documents that consist
-mostly of recurring lines are copies of each other, not carriers of boilerplate; finding
-them is the near-duplicate operator's job, and they are left whole.
+hide a template. Templates that recur across documents are boilerplate, unless the text around
+them recurs as often: then whole documents or passages were copied. Finding copies is the
+near-duplicate operator's job, so their own lines stay, while boilerplate goes from them too.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemart.session import materialize
@@ -19,25 +21,27 @@ from tidemart.session import materialize
 LEADING = 3
 #: Share of places in which a line must equal the leaf's template to belong to it.
 ALIKE = 0.7
+#: A line recurs clearly more often than another if it is in more than so many times its documents.
+CLEARLY = 1.5
 #: 64-bit words of the bitmaps that tell which rows a join may need (2 MB).
 BITMAP_WORDS = 1 << 18
 
 
 def _lines(docs: DataFrame, min_words: int) -> DataFrame:
-    """Lines with their leaf: doc_id, key (stands for doc_id and text), at, size, n_words, leaf, masked.
+    """Lines with their leaf: doc_id, key (stands for doc_id and text), length, at, size, n_words, leaf, masked.
 
-    Words that hold digits are masked. Only the first words are cut off here; splitting whole
+    length and size are the bytes of text and line, each with one line end. Words that hold digits are masked. Only the first words are cut off here; splitting whole
     lines would cost more than all the rest.
     """
-    keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key")).where("text is not null")
+    keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"), (F.octet_length("text") + 1).alias("length")).where("text is not null")
 
     def mask(line):
         masked = F.when(line.rlike("[0-9]"), F.regexp_replace(line, "[^ ]*[0-9][^ ]*", "<*>")).otherwise(line)
-        return F.struct(F.octet_length(line).alias("size"), masked.alias("masked"))
+        return F.struct((F.octet_length(line) + 1).alias("size"), masked.alias("masked"))
 
     # Masked inside the generator, and without the filters an inner one adds, so it is done once per line.
-    lines = keyed.select("doc_id", "key", F.posexplode_outer(F.transform(F.split("text", "\n"), mask)).alias("at", "line"))
-    lines = lines.select("doc_id", "key", "at", "line.size", "line.masked")
+    lines = keyed.select("doc_id", "key", "length", F.posexplode_outer(F.transform(F.split("text", "\n"), mask)).alias("at", "line"))
+    lines = lines.select("doc_id", "key", "length", "at", "line.size", "line.masked")
     spaces = F.octet_length("masked") - F.octet_length(F.replace("masked", F.lit(" "), F.lit("")))
     lines = lines.withColumn("n_words", spaces + 1).where(F.col("n_words") >= min_words)
     return lines.withColumn("leaf", F.xxhash64("n_words", F.substring_index("masked", " ", LEADING)))
@@ -65,11 +69,12 @@ def _may_hold(hashes: DataFrame):
 def recurring_lines(docs: DataFrame, min_docs: int = 3, min_words: int = 5) -> DataFrame:
     """Lines of ``docs`` whose template occurs in at least ``min_docs`` documents.
 
-    Rows: key (xxhash64 of doc_id and text), at (line number from 0), size (bytes), template (a hash).
+    Rows: key (xxhash64 of doc_id and text), length (of the text), at (line number from 0), size
+    (of the line), template (a hash), docs (how many documents have the template).
     Lines of fewer than ``min_words`` words recur by chance and are never boilerplate.
     """
     lines = _lines(docs, min_words).withColumn("line", F.xxhash64("masked"))
-    places = materialize(lines.select("doc_id", "key", "at", "size", "line", "leaf"))
+    places = materialize(lines.select("doc_id", "key", "length", "at", "size", "line", "leaf"))
     in_docs = places.select("leaf", "line", "doc_id").distinct().groupBy("leaf", "line").agg(F.count("*").alias("docs"))
     leaves = in_docs.groupBy("leaf").agg(F.sum("docs").alias("leaf_docs"), F.max(F.struct("docs", "line")).alias("top"))
     leaves = materialize(leaves.where(F.col("leaf_docs") >= min_docs).select("leaf", F.col("top.line").alias("top")))
@@ -82,26 +87,43 @@ def recurring_lines(docs: DataFrame, min_docs: int = 3, min_words: int = 5) -> D
     belongs = (F.col("line") == F.col("top")) | (same >= ALIKE * F.size("words"))
     templates = kinds.join(tops, "leaf").select("line", F.when(belongs, F.col("top")).otherwise(F.col("line")).alias("template"))
     # Equal lines have equal leaves, so the line alone is the key.
-    assigned = places.where(in_leaves("leaf")).join(templates, "line").select("doc_id", "key", "at", "size", "template")
-    common = assigned.select("template", "doc_id").distinct().groupBy("template").count().where(F.col("count") >= min_docs).select("template")
+    assigned = places.where(in_leaves("leaf")).join(templates, "line").select("doc_id", "key", "length", "at", "size", "template")
+    common = assigned.select("template", "doc_id").distinct().groupBy("template").agg(F.count("*").alias("docs")).where(F.col("docs") >= min_docs)
     common = materialize(common)  # read from a table, so that Spark can split the join at a very frequent template
-    return assigned.join(common, "template").select("key", "at", "size", "template")
+    return assigned.join(common, "template").select("key", "length", "at", "size", "template", "docs")
+
 
+def boilerplate_lines(docs: DataFrame, min_docs: int = 3, min_words: int = 5) -> DataFrame:
+    """Recurring lines of ``docs`` that stand in text which recurs clearly less: key, at.
 
-def drop_boilerplate(docs: DataFrame, min_docs: int = 3, min_words: int = 5, copied: float = 0.5) -> DataFrame:
+    Each document that has a template tells which share of its other text recurs about as often
+    as the template, or more. If that is half or more on average, the template is copied text.
+    """
+    # Lines that recur too little to be boilerplate still tell that the text around them was copied.
+    least = max(2, math.ceil(min_docs / CLEARLY))
+    lines = recurring_lines(docs, least, min_words).repartition("key").distinct()  # equal rows have one key
+    as_often = Window.partitionBy("key").orderBy((1000 * F.ln("docs")).cast("bigint")).rangeBetween(-math.ceil(1000 * math.log(CLEARLY)), Window.unboundedFollowing)
+    own = Window.partitionBy("key", "template")
+    lines = lines.withColumn("often", F.sum("size").over(as_often)).withColumn("own", F.sum("size").over(own)).withColumn("times", F.count("*").over(own))
+    rest = F.col("length") - F.col("own")
+    share = F.when(rest > 0, (F.col("often") - F.col("own")) / rest).otherwise(1.0)
+    lines = materialize(lines.where(F.col("docs") >= min_docs).select("key", "at", "template", "times", share.alias("share")))
+    around = F.sum(F.col("share") / F.col("times")) / F.sum(1 / F.col("times"))
+    boilerplate = materialize(lines.groupBy("template").agg(around.alias("around")).where("around < 0.5").select("template"))
+    return lines.join(boilerplate, "template").select("key", "at")
+
+
+def drop_boilerplate(docs: DataFrame, min_docs: int = 3, min_words: int = 5) -> DataFrame:
     """``docs`` with boilerplate lines taken out of text, and the column lines_dropped.
 
-    Documents of which more than the share ``copied`` of the text lies in recurring lines are
-    copies, and stay whole. Null and empty texts stay as they are; all rows and columns stay.
+    Lines that recur only because the text around them was copied with them stay. Null and empty texts stay as they are; all rows and columns stay.
     If ``docs`` has a column lines_dropped of its own, it is replaced.
     """
-    recurring = recurring_lines(docs, min_docs, min_words)
-    per_doc = materialize(recurring.groupBy("key").agg(F.struct(F.sum("size").alias("size"), F.collect_list("at").alias("places")).alias("found")))
-    per_doc = per_doc.withColumnRenamed("key", "lines_dropped")
+    found = boilerplate_lines(docs, min_docs, min_words)
+    per_doc = materialize(found.groupBy(F.col("key").alias("lines_dropped")).agg(F.collect_list("at").alias("places")))
     keys, has_some = docs.withColumn("lines_dropped", F.xxhash64("doc_id", "text")), _may_hold(per_doc.select("lines_dropped"))("lines_dropped")
     columns = [c for c in docs.columns if c != "lines_dropped"]
-    found = per_doc["found"]
-    drop = F.when(found["size"] <= copied * F.octet_length("text"), found["places"])
+    drop = per_doc["places"]
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, at: ~F.array_contains(drop, at)), "\n")
     text = F.when(drop.isNotNull(), kept).otherwise(F.col("text")).alias("text")
     changed = keys.where(has_some).join(per_doc, "lines_dropped", "left")
