@@ -134,6 +134,13 @@ def test_boilerplate_goes_from_short_texts_and_from_copies(spark):
     assert {r.doc_id: r.text for r in line_templates.drop_boilerplate(docs).collect()} == texts
 
 
+def test_short_lines_are_boilerplate_if_very_many_documents_have_them(spark):
+    often, seldom = "All rights reserved.", "Of course."
+    texts = {i: f"{prose(30)}\n}}\n12" + (f"\n{seldom}" if i < 5 else "") for i in range(30)}
+    docs = documents(spark, [(i, f"{text}\n{often}" if i % 2 else text) for i, text in texts.items()])
+    assert {r.doc_id: r.text for r in line_templates.drop_boilerplate(docs).collect()} == texts
+
+
 def test_near_duplicate_groups_equal_brute_force(spark):
     base, rows = prose(200).split(), list(ODD)
     for i in range(40):

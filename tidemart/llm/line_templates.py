@@ -23,6 +23,8 @@ LEADING = 3
 ALIKE = 0.7
 #: A line recurs clearly more often than another if it is in more than so many times its documents.
 CLEARLY = 1.5
+#: Short lines recur by chance, so they must be in this share of all documents, and in so many times the usual least number.
+SHORT_SHARE, SHORT_TIMES = 0.005, 5
 #: 64-bit words of the bitmaps that tell which rows a join may need (2 MB).
 BITMAP_WORDS = 1 << 18
 
@@ -43,7 +45,7 @@ def _lines(docs: DataFrame, min_words: int) -> DataFrame:
     lines = keyed.select("doc_id", "key", "length", F.posexplode_outer(F.transform(F.split("text", "\n"), mask)).alias("at", "line"))
     lines = lines.select("doc_id", "key", "length", "at", "line.size", "line.masked")
     spaces = F.octet_length("masked") - F.octet_length(F.replace("masked", F.lit(" "), F.lit("")))
-    lines = lines.withColumn("n_words", spaces + 1).where(F.col("n_words") >= min_words)
+    lines = lines.withColumn("n_words", spaces + 1).where((F.col("n_words") >= min_words) | F.col("masked").rlike(r"\p{L}"))
     return lines.withColumn("leaf", F.xxhash64("n_words", F.substring_index("masked", " ", LEADING)))
 
 
@@ -70,11 +72,12 @@ def recurring_lines(docs: DataFrame, min_docs: int = 3, min_words: int = 5) -> D
     """Lines of ``docs`` whose template occurs in at least ``min_docs`` documents.
 
     Rows: key (xxhash64 of doc_id and text), length (of the text), at (line number from 0), size
-    (of the line), template (a hash), docs (how many documents have the template).
-    Lines of fewer than ``min_words`` words recur by chance and are never boilerplate.
+    (of the line), n_words, template (a hash), docs (how many documents have the template).
+    Lines of fewer than ``min_words`` words and without letters, such as brackets and numbers, are
+    left out.
     """
     lines = _lines(docs, min_words).withColumn("line", F.xxhash64("masked"))
-    places = materialize(lines.select("doc_id", "key", "length", "at", "size", "line", "leaf"))
+    places = materialize(lines.select("doc_id", "key", "length", "at", "size", "n_words", "line", "leaf"))
     in_docs = places.select("leaf", "line", "doc_id").distinct().groupBy("leaf", "line").agg(F.count("*").alias("docs"))
     leaves = in_docs.groupBy("leaf").agg(F.sum("docs").alias("leaf_docs"), F.max(F.struct("docs", "line")).alias("top"))
     leaves = materialize(leaves.where(F.col("leaf_docs") >= min_docs).select("leaf", F.col("top.line").alias("top")))
@@ -87,10 +90,10 @@ def recurring_lines(docs: DataFrame, min_docs: int = 3, min_words: int = 5) -> D
     belongs = (F.col("line") == F.col("top")) | (same >= ALIKE * F.size("words"))
     templates = kinds.join(tops, "leaf").select("line", F.when(belongs, F.col("top")).otherwise(F.col("line")).alias("template"))
     # Equal lines have equal leaves, so the line alone is the key.
-    assigned = places.where(in_leaves("leaf")).join(templates, "line").select("doc_id", "key", "length", "at", "size", "template")
+    assigned = places.where(in_leaves("leaf")).join(templates, "line").select("doc_id", "key", "length", "at", "size", "n_words", "template")
     common = assigned.select("template", "doc_id").distinct().groupBy("template").agg(F.count("*").alias("docs")).where(F.col("docs") >= min_docs)
     common = materialize(common)  # read from a table, so that Spark can split the join at a very frequent template
-    return assigned.join(common, "template").select("key", "length", "at", "size", "template", "docs")
+    return assigned.join(common, "template").select("key", "length", "at", "size", "n_words", "template", "docs")
 
 
 def boilerplate_lines(docs: DataFrame, min_docs: int = 3, min_words: int = 5) -> DataFrame:
@@ -98,6 +101,7 @@ def boilerplate_lines(docs: DataFrame, min_docs: int = 3, min_words: int = 5) ->
 
     Each document that has a template tells which share of its other text recurs about as often
     as the template, or more. If that is half or more on average, the template is copied text.
+    Lines of fewer than ``min_words`` words must be in more documents than others.
     """
     # Lines that recur too little to be boilerplate still tell that the text around them was copied.
     least = max(2, math.ceil(min_docs / CLEARLY))
@@ -107,7 +111,9 @@ def boilerplate_lines(docs: DataFrame, min_docs: int = 3, min_words: int = 5) ->
     lines = lines.withColumn("often", F.sum("size").over(as_often)).withColumn("own", F.sum("size").over(own)).withColumn("times", F.count("*").over(own))
     rest = F.col("length") - F.col("own")
     share = F.when(rest > 0, (F.col("often") - F.col("own")) / rest).otherwise(1.0)
-    lines = materialize(lines.where(F.col("docs") >= min_docs).select("key", "at", "template", "times", share.alias("share")))
+    short = max(SHORT_TIMES * min_docs, math.ceil(SHORT_SHARE * docs.count()))
+    enough = F.col("docs") >= F.when(F.col("n_words") < min_words, short).otherwise(min_docs)
+    lines = materialize(lines.where(enough).select("key", "at", "template", "times", share.alias("share")))
     around = F.sum(F.col("share") / F.col("times")) / F.sum(1 / F.col("times"))
     boilerplate = materialize(lines.groupBy("template").agg(around.alias("around")).where("around < 0.5").select("template"))
     return lines.join(boilerplate, "template").select("key", "at")
