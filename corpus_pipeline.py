@@ -30,8 +30,8 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each near-duplicate group."""
-    return near_duplicates.drop_near_duplicates(docs)
+    """One document of each group linked by 80 % of their five-word shingles or more."""
+    return near_duplicates.drop_near_duplicates(docs, similarity=80)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tidemart.llm import (
     decontamination, license_scan, line_templates, near_duplicates, neighbours, packing, page_text, token_scan, token_store, toxicity,
 )
@@ -165,6 +166,22 @@ def test_near_duplicate_groups_equal_brute_force(spark):
     assert {(r.doc_id, r.n_shingles, r.component_id, r.kept) for r in found} == {(d, len(s), root.get(d), root.get(d) == d) for d, s in sets.items()}
 
 
+def test_pipeline_links_documents_from_four_fifths(spark):
+    words = [f"w{i}" for i in range(200)]
+    edited = [f"edit{i}" if i in (20, 60, 100, 140) else w for i, w in enumerate(words)]  # similarity 176 / 216
+    docs = documents(spark, [(1, " ".join(words)), (2, " ".join(edited)), (3, prose(60))])
+    assert {r.doc_id for r in corpus_pipeline.remove_near_duplicates(spark, docs, "").collect()} == {1, 3}
+
+
+def test_long_prefixes_find_pairs_at_four_fifths():
+    own, missed = np.random.default_rng(5), 0
+    for _ in range(1000):
+        hashes = own.integers(0, 1 << 63, 500, np.uint64)  # 400 of 500 are shared
+        a, b = near_duplicates.labels(hashes[:450])[1], near_duplicates.labels(np.concatenate((hashes[:400], hashes[450:])))[1]
+        missed += not any(x == y for x, y in zip(a, b))
+    assert missed <= 3
+
+
 def test_licences_are_told_apart(spark):
     rows = [*ODD, (1, f"{prose(20)}\nReleased under the MIT License."), (2, "Licensed under the Apache License, Version 2.0."), (3, "She lost her driving licence in the park."), *[(i, prose(30)) for i in range(10, 40)]]
     found = {(r.doc_id, r.family, r.confirmed) for r in license_scan.find_licenses(documents(spark, rows)).collect()}

@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from tidemart.session import materialize
 
-#: Trees, and label values of the short and the long prefix. A pair at similarity 0.85 shares
-#: a short prefix in at least one tree with probability 0.99999.
-TREES, SHORT, LONG = 24, 6, 8
+#: Trees, and label values of the short and the long prefix. A pair at similarity 0.8 shares
+#: a long prefix in at least one tree with probability 0.9994, a short one with 0.9999.
+TREES, SHORT, LONG = 32, 6, 7
 #: Texts sharing a short prefix beyond which a region asks for the long one.
 CROWDED = 64
 #: Texts of a cluster that are compared in one task; larger clusters are split into such blocks.
