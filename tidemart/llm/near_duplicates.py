@@ -1,8 +1,7 @@
-"""Near-duplicate documents by an LSH forest over MinHash signatures.
+"""Near-duplicate documents by prefixes of MinHash labels.
 
-Every distinct word sequence gets one MinHash label per tree. In each tree's sorted order,
-texts that share a label prefix are neighbours, and so candidates; a region where many share
-the short prefix asks for the long one. Candidates only gather texts into clusters: inside a
+Every distinct word sequence gets one MinHash label per tree. Texts that share a short prefix
+of their labels in any tree are candidates; a region where many share it asks for a long one. Candidates only gather texts into clusters: inside a
 cluster every pair is then compared by its full shingle sets, so no link is lost to chance
 between texts that any tree brought near. Large clusters are compared block against block.
 """
