@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemart.llm import (
-    decontamination, license_scan, line_templates, near_duplicates, neighbours, packing, page_text, token_scan, token_store, toxicity,
+    decontamination, license_scan, line_templates, near_duplicates, neighbours, packing, page_text, quality, source_divergence,
+    token_scan, token_store, toxicity,
 )
 
 
@@ -74,3 +75,13 @@ def license_statements(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors found for every twentieth vector."""
     return neighbours.nearest_neighbours(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of every document's words, symbols and repetitions, and whether it is normal for its language and source."""
+    return quality.judge(table(spark, folder, "documents"), ["doc_id"])
+
+
+def source_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language are apart in their word use, and the terms that stand out."""
+    return source_divergence.divergence(table(spark, folder, "documents"))
