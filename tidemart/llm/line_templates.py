@@ -15,6 +15,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemart.llm.bitmap import may_hold
 from tidemart.session import materialize
 
 #: Leading words that choose a leaf, after the number of words.
@@ -25,8 +26,6 @@ ALIKE = 0.7
 CLEARLY = 1.5
 #: Short lines recur by chance, so they must be in this share of all documents, and in so many times the usual least number.
 SHORT_SHARE, SHORT_TIMES = 0.005, 5
-#: 64-bit words of the bitmaps that tell which rows a join may need (2 MB).
-BITMAP_WORDS = 1 << 18
 
 
 def _lines(docs: DataFrame, min_words: int) -> DataFrame:
@@ -49,25 +48,6 @@ def _lines(docs: DataFrame, min_words: int) -> DataFrame:
     return lines.withColumn("leaf", F.xxhash64("n_words", F.substring_index("masked", " ", LEADING)))
 
 
-def _may_hold(hashes: DataFrame):
-    """A test whether a 64-bit hash may be in the one column of ``hashes``; it never misses one.
-
-    The test is a bitmap of fixed size that every task gets. It keeps most rows out of the
-    shuffle of a join that follows; the more hashes there are, the fewer rows it keeps out.
-    """
-    slot = F.pmod(F.col(hashes.columns[0]), F.lit(64 * BITMAP_WORDS))
-    rows = hashes.select(slot.alias("slot")).selectExpr("slot div 64 as word", "shiftleft(1L, cast(slot % 64 as int)) as bits")
-    rows = rows.groupBy("word").agg(F.bit_or("bits").alias("bits")).union(hashes.sparkSession.range(BITMAP_WORDS).selectExpr("id", "0L"))
-    rows = rows.groupBy("word").agg(F.bit_or("bits").alias("bits"))
-    bitmap = materialize(rows.agg(F.transform(F.array_sort(F.collect_list(F.struct("word", "bits"))), lambda x: x["bits"]).alias("bitmap")))
-
-    def test(column: str):
-        slot = F.pmod(F.col(column), F.lit(64 * BITMAP_WORDS))
-        return F.getbit(F.get(bitmap.scalar(), F.shiftright(slot, 6).cast("int")), (slot % 64).cast("int")) == 1
-
-    return test
-
-
 def recurring_lines(docs: DataFrame, min_docs: int = 3, min_words: int = 5) -> DataFrame:
     """Lines of ``docs`` whose template occurs in at least ``min_docs`` documents.
 
@@ -82,7 +62,7 @@ def recurring_lines(docs: DataFrame, min_docs: int = 3, min_words: int = 5) -> D
     leaves = in_docs.groupBy("leaf").agg(F.sum("docs").alias("leaf_docs"), F.max(F.struct("docs", "line")).alias("top"))
     leaves = materialize(leaves.where(F.col("leaf_docs") >= min_docs).select("leaf", F.col("top.line").alias("top")))
     # Only lines under these leaves can recur; the words of the others are never moved.
-    in_leaves = _may_hold(leaves.select("leaf"))
+    in_leaves = may_hold(leaves.select("leaf"))
     kinds = lines.where(in_leaves("leaf")).groupBy("leaf", "line").agg(F.any_value("masked").alias("masked"))
     kinds = materialize(kinds.join(leaves, "leaf").select("leaf", "line", "top", F.split("masked", " ").alias("words")))
     tops = kinds.where("line = top").select("leaf", F.col("words").alias("template"))
@@ -127,7 +107,7 @@ def drop_boilerplate(docs: DataFrame, min_docs: int = 3, min_words: int = 5) ->
     """
     found = boilerplate_lines(docs, min_docs, min_words)
     per_doc = materialize(found.groupBy(F.col("key").alias("lines_dropped")).agg(F.collect_list("at").alias("places")))
-    keys, has_some = docs.withColumn("lines_dropped", F.xxhash64("doc_id", "text")), _may_hold(per_doc.select("lines_dropped"))("lines_dropped")
+    keys, has_some = docs.withColumn("lines_dropped", F.xxhash64("doc_id", "text")), may_hold(per_doc.select("lines_dropped"))("lines_dropped")
     columns = [c for c in docs.columns if c != "lines_dropped"]
     drop = per_doc["places"]
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, at: ~F.array_contains(drop, at)), "\n")

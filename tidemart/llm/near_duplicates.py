@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemart.llm.tokens import small_batches
 from tidemart.session import materialize
 
 #: Trees, and label values of the short and the long prefix. A pair at similarity 0.8 shares
@@ -78,7 +79,7 @@ def labels(hashes: np.ndarray) -> tuple[list[int], list[int]]:
 
 
 def _signed(batches):
-    for batch in batches:
+    for batch in small_batches(batches):
         rows = []
         for text in batch.column("text").to_pylist():
             if len(found := shingles(text)):

@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemart.llm.tokens import encoder, share_vocabulary
+from tidemart.llm.tokens import encoder, share_vocabulary, small_batches
 from tidemart.session import materialize
 
 
@@ -82,7 +82,7 @@ def _cutter(shared, length: int, end_id: int, keep_ids: bool):
     def cut(batches):
         encode, task = encoder(shared, 4).encode, TaskContext.get().partitionId()
         end, seen = int(end_id).to_bytes(4, "little"), Counter()
-        for batch in batches:
+        for batch in small_batches(batches):
             rows = []
             for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
                 ids = encode(text) + end

@@ -18,6 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemart.llm.bitmap import may_hold
 from tidemart.session import materialize
 
 #: Runs of ASCII letters and of all characters beyond ASCII; none spans white space.
@@ -26,7 +27,7 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Distinct chunks of documents that a task gathers before it writes a block (some 200 MB).
 BLOCK = 2_000_000
 #: Shares that one task compares at once, about: terms times sources.
-CELLS = 2_000_000
+CELLS = 200_000
 #: Shares are in parts of this, and every count is raised by SMOOTH.
 PARTS, SMOOTH = 1_000_000_000, 5
 
@@ -82,20 +83,29 @@ def _factored(batches):
     yield from written()
 
 
+def _having(blocks: DataFrame, chunks: DataFrame, *columns: str) -> DataFrame:
+    """``blocks`` joined to ``chunks`` (lang, chunk, ...); a bitmap keeps most other rows out of the shuffle."""
+    key = lambda rows: rows.withColumn("key", F.xxhash64("lang", "chunk"))
+    wanted = may_hold(key(chunks).select("key"))
+    return key(blocks).where(wanted("key")).select("lang", "chunk", *columns).join(chunks, ["lang", "chunk"])
+
+
 def _kept_terms(blocks: DataFrame, min_docs: int) -> DataFrame:
-    """Terms in at least ``min_docs`` documents of a language, once for each time a chunk holds them: lang, chunk, term."""
-    chunks = materialize(blocks.groupBy("lang", "chunk").agg(F.sum(F.size("docs")).alias("docs")))
-    cut = chunks.select("chunk").distinct().select("chunk", F.regexp_extract_all("chunk", F.lit(TERM), F.lit(0)).alias("found"))
-    cut = cut.where(F.size("found") > 0).select("chunk", F.explode(F.transform("found", lambda term: F.translate(term, UPPER, LOWER))).alias("term"))
-    holds = materialize(chunks.join(cut, "chunk").select("lang", "chunk", "term", "docs"))
-    bounds = holds.distinct().groupBy("lang", "term").agg(F.max("docs").alias("least"), F.sum("docs").alias("most")).where(F.col("most") >= min_docs)
+    """Terms in at least ``min_docs`` documents of a language, with their chunks: lang, chunk, term, repeats (in the chunk)."""
+    chunks = blocks.groupBy("lang", "chunk").agg(F.sum(F.size("docs")).alias("docs"))
+    chunks = chunks.groupBy("chunk").agg(F.collect_list(F.struct("lang", "docs")).alias("langs"))
+    cut = chunks.select("chunk", "langs", F.regexp_extract_all(F.translate("chunk", UPPER, LOWER), F.lit(TERM), F.lit(0)).alias("found"))
+    cut = cut.select("chunk", "langs", "found", F.explode(F.array_distinct("found")).alias("term"))
+    repeats = F.when(F.size("found") == 1, 1).otherwise(F.size(F.filter("found", lambda other: other == F.col("term"))))
+    holds = materialize(cut.select("chunk", "term", repeats.alias("repeats"), F.inline("langs")))
+    bounds = holds.groupBy("lang", "term").agg(F.max("docs").alias("least"), F.sum("docs").alias("most")).where(F.col("most") >= min_docs)
     bounds = materialize(bounds)
     # No chunk of these terms has enough documents by itself, so only few documents have to be told apart.
-    open_chunks = holds.join(bounds.where(F.col("least") < min_docs), ["lang", "term"]).select("lang", "chunk", "term").distinct()
-    told = blocks.select("lang", "chunk", "block", "docs").join(materialize(open_chunks), ["lang", "chunk"])
+    open_chunks = materialize(holds.join(bounds.where(F.col("least") < min_docs), ["lang", "term"]).select("lang", "chunk", "term"))
+    told = _having(blocks, open_chunks, "block", "docs")
     told = told.select("lang", "term", "block", F.explode("docs").alias("doc")).distinct().groupBy("lang", "term").count()
     kept = bounds.where(F.col("least") >= min_docs).select("lang", "term").union(told.where(F.col("count") >= min_docs).select("lang", "term"))
-    return holds.join(kept, ["lang", "term"]).select("lang", "chunk", "term")
+    return holds.join(kept, ["lang", "term"]).select("lang", "chunk", "term", "repeats")
 
 
 def term_counts(docs: DataFrame, min_docs: int = 30) -> DataFrame:
@@ -107,9 +117,8 @@ def term_counts(docs: DataFrame, min_docs: int = 30) -> DataFrame:
     texts = docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("text", "lang", "source")]).withColumn("text", F.col("text").cast("binary"))
     blocks = materialize(texts.mapInArrow(_factored, _BLOCKS))
     terms = materialize(_kept_terms(blocks, min_docs))
-    counts = blocks.select("lang", "chunk", "sources", "times").join(terms, ["lang", "chunk"])
-    counts = counts.select("lang", "term", F.explode(F.arrays_zip("sources", "times")).alias("_in"))
-    return counts.groupBy("lang", F.col("_in.sources").alias("source"), "term").agg(F.sum("_in.times").alias("n"))
+    counts = _having(blocks, terms, "sources", "times").select("lang", "term", "repeats", F.explode(F.arrays_zip("sources", "times")).alias("_in"))
+    return counts.groupBy("lang", F.col("_in.sources").alias("source"), "term").agg(F.sum(F.col("_in.times") * F.col("repeats")).alias("n"))
 
 
 def _share(n: Column, total: str, terms: str) -> Column:

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import json
 import os
+import threading
+import time
 
 import numpy as np
 from pyspark.sql import SparkSession
@@ -18,6 +20,8 @@ from pyspark.sql import SparkSession
 WORD_VOCABULARY = "word_bpe_49k.json"
 #: Chunks an encoder remembers before it starts afresh (some 200 MB).
 REMEMBERED = 800_000
+#: Seconds without a text after which a worker gives up its encoder.
+IDLE_SECONDS = 3
 #: Marks that may follow a plain word; the vocabulary always splits them from it.
 MARKS = ".,;:!?"
 
@@ -60,16 +64,22 @@ class Encoder:
         self.dtype = np.dtype(f"<u{width}")
         if width == 2 and self.full.get_vocab_size() > 1 << 16:
             raise ValueError("the vocabulary has ids beyond two bytes")
+        # Special tokens are looked for before the text is put in lower case, so texts that may hold one keep theirs.
+        self.openings = {token["content"][:2] for token in json.loads(spec).get("added_tokens", [])}
         self.known: dict[str, bytes] = {}
+        self.texts = 0
 
     def encode(self, text: str | None) -> bytes:
         """All ids of ``text``, without special tokens; null is taken as empty."""
-        text, latin = text or "", True
+        self.texts += 1
+        text = text or ""
         try:
             text.encode("latin-1")
-            text = text.lower()
+            latin = not any(opening in text for opening in self.openings)
         except UnicodeEncodeError:
             latin = False
+        if latin:
+            text = text.lower()
         chunks = text.replace("\n", " ").split(" ")
         parts = list(map(self.known.get, chunks))
         missing, at = [], -1
@@ -102,13 +112,34 @@ class Encoder:
             known[chunk] = known[core] + known[chunk[len(core):]]
 
 
+def small_batches(batches, rows: int = 1000):
+    """Arrow batches of at most ``rows`` rows, so that few texts at a time become Python objects."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 _encoders: dict[int, Encoder] = {}
 
 
 def encoder(shared, width: int = 4, plain_specials: bool = False) -> Encoder:
-    """This Python worker's encoder for a shared vocabulary; it outlives single tasks."""
+    """This Python worker's encoder for a shared vocabulary.
+
+    It outlives single tasks, as the next one needs the same chunks. Workers live on when other
+    work follows, so an encoder that is idle for some seconds is given up.
+    """
     key = hash((shared.value, width, plain_specials))
     if key not in _encoders:
         _encoders.clear()
         _encoders[key] = Encoder(shared.value, width, plain_specials)
+        threading.Thread(target=_give_up_when_idle, args=(key, _encoders[key]), daemon=True).start()
     return _encoders[key]
+
+
+def _give_up_when_idle(key: int, watched: Encoder) -> None:
+    texts = -1
+    while _encoders.get(key) is watched and texts != watched.texts:
+        texts = watched.texts
+        time.sleep(IDLE_SECONDS)
+    if _encoders.get(key) is watched:
+        del _encoders[key]

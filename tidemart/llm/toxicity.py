@@ -20,6 +20,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemart.llm.tokens import small_batches
 from tidemart.session import materialize
 
 #: Insults that count without any training.
@@ -117,7 +118,7 @@ def _with_features(docs: DataFrame, lexicon: set[str], keep: list[str]) -> DataF
 
     def features(batches):
         of = Features(shared.value)
-        for batch in batches:
+        for batch in small_batches(batches):
             values = pa.array([of(text) for text in batch.column("text").to_pylist()], pa.list_(pa.float64()))
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), values], names=[*keep, "dense"])
 
