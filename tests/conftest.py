@@ -19,7 +19,9 @@ def spark():
     conf = {"spark.sql.shuffle.partitions": "8", "spark.default.parallelism": "8"}
     session = build_session("local[4]", "tidemart-tests", conf)
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tidemart-tests-"))
+        session.stop()  # a running session does not take this setting
+        conf["spark.checkpoint.dir"] = tempfile.mkdtemp(prefix="tidemart-tests-")
+        session = build_session("local[4]", "tidemart-tests", conf)
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

@@ -63,3 +63,17 @@ def test_dimensions_as_of_a_moment(spark, scratch):
     before = warehouse.cdc_dimensions_as_of(spark, root, at("2024-01-10 00:00:07"))
     rows = {(r.table_name, r.id): r.op for r in before.collect()}
     assert rows == {("user_info", 1): "I"}
+
+
+def test_data_keeps_digits_and_quotes(spark, scratch):
+    """Made-up envelopes: text, a number of many digits, null, and a long amount that an order must keep."""
+    texts = ['{"table":"t","type":"insert","data":"abc"}', '{"table":"t","type":"insert","data":{"x":1234567890123456.78}}',
+             '{"table":"t","type":"insert","data":null}', '{"table":"t","type":"insert","data":"12"}', '{"table":"t","data":{"x":0.0}}']
+    order = change(6, "2024-01-10 00:00:00", "order_info", "insert", {"id": "7\n", "total_amount": 1})
+    long = (7, at("2024-01-10 00:00:00"), 0, '{"table":"order_info","type":"insert","data":{"id":8,"total_amount":1234567890123456.78,"feight_fee":true}}')
+    rows = [(i, at("2024-01-10 00:00:00"), 0, t) for i, t in enumerate(texts)]
+    root = write_folder(spark, scratch, db_changes=[*rows, order, long], table_routes=ROUTES)
+    data = {r.seq: r.data for r in warehouse.cdc_parse(spark, root).collect()}
+    assert [data[i] for i in range(5)] == ['"abc"', '{"x":1234567890123456.78}', None, '"12"', '{"x":0.0}']
+    headers = warehouse.order_info_decode(spark, root).collect()
+    assert [(h.id, str(h.total_amount), str(h.freight_fee)) for h in headers] == [(8, "1234567890123456.78", "0.00")]

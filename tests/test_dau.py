@@ -77,7 +77,7 @@ def test_stream_table_equals_batch_across_batches_and_restart(spark, scratch):
             .write.mode("append").parquet(src)
         table, ckpt = f"{scratch}/dau", f"{scratch}/ckpt"
         stream = streams.file_stream(spark, src, "app_log", max_files_per_trigger=1)
-        jobs._finish(jobs.build_dau(stream, lambda: spark.createDataFrame([], jobs.DIMENSION_SCHEMA), table, ckpt, dt.date(2024, 2, 1)))
+        jobs.finish(jobs.build_dau(stream, lambda: spark.createDataFrame([], jobs.DIMENSION_SCHEMA), table, ckpt, dt.date(2024, 2, 1)))
     stored = {(r.dt, r.mid): (r.ts, r.user_id) for r in jobs.read_dau_table(spark, f"{scratch}/dau").collect()}
     root = write_folder(spark, f"{scratch}/wh", app_log=VISITS + [late], db_changes=CHANGES, table_routes=ROUTES)
     batch = {(r.dt, r.mid): (r.ts, r.user_id) for r in warehouse.daily_first_visit(spark, root).collect()}

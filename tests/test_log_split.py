@@ -115,8 +115,8 @@ def test_split_job_counts_survive_restart_and_match_batch(spark, scratch):
     root = write_folder(spark, f"{scratch}/wh", app_log=rows)
     out, ckpt = f"{scratch}/topics", f"{scratch}/ckpt"
     # First run sees the whole table; a second run on the same checkpoint adds nothing.
-    jobs._finish(jobs.split_log(jobs.streams.table_stream(spark, root, "app_log"), out, ckpt))
-    jobs._finish(jobs.split_log(jobs.streams.table_stream(spark, root, "app_log"), out, ckpt))
+    jobs.finish(jobs.split_log(jobs.streams.table_stream(spark, root, "app_log"), out, ckpt))
+    jobs.finish(jobs.split_log(jobs.streams.table_stream(spark, root, "app_log"), out, ckpt))
     counts = {r.output: r.rows for r in jobs.split_counts(spark, out).collect()}
     expected = {o: sum(EXPECTED[c][i] for c in CASES) for i, o in enumerate(OUTPUTS)}
     expected["reject"] += 1

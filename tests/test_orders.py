@@ -56,7 +56,7 @@ def test_stream_join_across_batches_and_restart(spark, scratch):
         spark.createDataFrame(part, "seq long, arrived_at timestamp, topic_partition int, value string") \
             .coalesce(1).write.mode("append").parquet(src)
         stream = streams.file_stream(spark, src, "db_changes", max_files_per_trigger=1)
-        jobs._finish(jobs.build_order_wide(stream, routes, no_dims, table, ckpt, dt.date(2024, 2, 1)))
+        jobs.finish(jobs.build_order_wide(stream, routes, no_dims, table, ckpt, dt.date(2024, 2, 1)))
     stored = {r.detail_id: r for r in jobs.read_order_table(spark, table).collect()}
     assert sorted(stored) == [11, 12, 21]
     assert stored[11].create_date == dt.date(2024, 1, 15) and stored[11].create_hour == "23"

@@ -19,8 +19,8 @@ MS_PER_HOUR = 3_600_000
 FIRST_DAY, LAST_DAY = -719_162, 2_932_896
 
 # Datetime text of order and user rows, and the date text of birthdays and report days.
-DATETIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATETIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def utc_date(epoch_ms: Column) -> Column:

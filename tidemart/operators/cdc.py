@@ -18,9 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemart import schemas
-from tidemart.functions.lenient import json_object
 from tidemart.functions.joins import checked_broadcast
-from tidemart.functions.lenient import integer_or_null
+from tidemart.functions.lenient import evaluated_once, integer_or_null, json_object
 from tidemart.functions.text import route_name
 from tidemart.operators.keyed import keep_first
 
@@ -32,13 +31,24 @@ OPERATIONS = {"insert": "I", "bootstrap-insert": "I", "update": "U", "delete": "
 MAX_BROADCAST_ROUTES = 100_000
 
 
+# Envelopes whose data would change if it were read as text: numbers of very many digits lose
+# some, and a string loses its quotes.
+INEXACT = r':\s*-?[0-9][0-9.]{15}|"data"\s*:\s*"'
+
+
+def _exact_data() -> Column:
+    """The data member of ``value`` with every digit and quote, read as a variant."""
+    data = F.from_json("value", "data variant")["data"]
+    return F.when(~F.is_variant_null(data), F.to_json(data))
+
+
 def parse_changes(raw: DataFrame) -> DataFrame:
     """``seq, arrived_at, valid, table_name, type, data`` for every envelope.
 
     ``valid`` is true when the text is a JSON object. ``data`` is the data member as JSON
     text (null when absent, null or invalid); ``table_name`` and ``type`` are as sent.
     """
-    parsed = raw.select("seq", "arrived_at", json_object(F.col("value"), schemas.CHANGE_ENVELOPE).alias("e"))
+    parsed = evaluated_once(raw.select("seq", "arrived_at", "value"), e=json_object(F.col("value"), schemas.CHANGE_ENVELOPE))
     valid = F.col("e").isNotNull()
     return parsed.select(
         "seq",
@@ -46,7 +56,7 @@ def parse_changes(raw: DataFrame) -> DataFrame:
         valid.alias("valid"),
         F.when(valid, F.col("e.table")).alias("table_name"),
         F.when(valid, F.col("e.type")).alias("type"),
-        F.when(valid, F.col("e.data")).alias("data"),
+        F.when(F.col("value").rlike(INEXACT), _exact_data()).otherwise(F.col("e.data")).alias("data"),
     )
 
 

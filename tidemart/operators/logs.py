@@ -18,9 +18,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemart import schemas
-from tidemart.functions.lenient import integer_or_null, integer_or_zero, json_object
+from tidemart.functions.lenient import evaluated_once, integer_or_null, integer_or_zero, json_object
 
 # Downstream topic of each output.
 ERROR_TOPIC = "DWD_ERROR_LOG_TOPIC"
@@ -40,7 +41,6 @@ OUTPUT_TOPICS = {
 }
 
 
-
 def _rec() -> Column:
     return F.col("rec")
 
@@ -51,7 +51,7 @@ def parse_log(raw: DataFrame) -> DataFrame:
     Keeps the input columns and adds ``rec`` (the parsed document, null for bad records),
     ``status``, ``mid``, ``ts`` (integer event time) and ``has_page``/``has_start``.
     """
-    with_rec = raw.withColumn("rec", json_object(F.col("value"), schemas.LOG_RECORD))
+    with_rec = evaluated_once(raw, rec=json_object(F.col("value"), schemas.LOG_RECORD))
     mid = _rec()["common"]["mid"]
     ts = integer_or_null(_rec()["ts"])
     status = (
@@ -156,6 +156,11 @@ def _action_columns(a: Column) -> list[Column]:
 
 
 
+def elements(texts: Column, schema: T.StructType) -> Column:
+    """The non-null elements of an array of JSON texts; one that is not an object has null fields."""
+    read = lambda text: F.coalesce(F.from_json(text, schema), F.from_json(F.lit("{}"), schema))
+    return F.transform(F.filter(texts, lambda text: text.isNotNull()), read)
+
 
 def _ok() -> Column:
     return F.col("status") == "ok"
@@ -179,8 +184,7 @@ def log_displays(parsed: DataFrame) -> DataFrame:
     """Display output: one row per non-null impression of a page view, with page context."""
     return (
         parsed.where(_ok() & F.col("has_page"))
-        .select(*page_columns(), F.explode(_rec()["displays"]).alias("_d"))
-        .where(F.col("_d").isNotNull())
+        .select(*page_columns(), F.explode(elements(_rec()["displays"], schemas.LOG_DISPLAY)).alias("_d"))
         .select(*schemas.PAGE_COLUMNS, *_display_columns(F.col("_d")))
     )
 
@@ -189,8 +193,7 @@ def log_actions(parsed: DataFrame) -> DataFrame:
     """Action output: one row per non-null action on a page view, with page context."""
     return (
         parsed.where(_ok() & F.col("has_page"))
-        .select(*page_columns(), F.explode(_rec()["actions"]).alias("_a"))
-        .where(F.col("_a").isNotNull())
+        .select(*page_columns(), F.explode(elements(_rec()["actions"], schemas.LOG_ACTION)).alias("_a"))
         .select(*schemas.PAGE_COLUMNS, *_action_columns(F.col("_a")))
     )
 
@@ -224,11 +227,11 @@ def split_records(parsed: DataFrame, with_rejects: bool = False) -> DataFrame:
     page = F.struct(*page_columns())
     page_fields = [page[c].alias(c) for c in schemas.PAGE_COLUMNS]
     displays = F.transform(
-        F.filter(_rec()["displays"], lambda d: d.isNotNull()),
+        elements(_rec()["displays"], schemas.LOG_DISPLAY),
         lambda d: _entry(DISPLAY_TOPIC, F.to_json(F.struct(*page_fields, *_display_columns(d)))),
     )
     actions = F.transform(
-        F.filter(_rec()["actions"], lambda a: a.isNotNull()),
+        elements(_rec()["actions"], schemas.LOG_ACTION),
         lambda a: _entry(ACTION_TOPIC, F.to_json(F.struct(*page_fields, *_action_columns(a)))),
     )
     parts = [

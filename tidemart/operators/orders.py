@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemart import schemas
-from tidemart.functions.lenient import integer_or_null, integer_or_zero, money_or_zero
+from tidemart.functions.lenient import evaluated_once, integer_or_null, integer_or_zero, money_or_zero
 from tidemart.functions.timefmt import datetime_date, datetime_hour
 from tidemart.operators.keyed import keep_first
 
@@ -51,9 +51,10 @@ def decode_headers(facts: DataFrame, route: str = HEADER_ROUTE) -> DataFrame:
     are 0 when absent or not numeric (``feight_fee`` is renamed ``freight_fee``).
     Headers without an integer ``id`` are dropped.
     """
-    d = F.from_json(F.col("data"), schemas.ORDER_INFO_DATA)
+    routed = facts.where(F.col("route") == route).select("seq", "arrived_at", "data")
+    d = F.col("row")
     return (
-        facts.where(F.col("route") == route)
+        evaluated_once(routed, row=F.from_json(F.col("data"), schemas.ORDER_INFO_DATA))
         .select(
             "seq", "arrived_at",
             integer_or_null(d["id"]).alias("id"),
@@ -81,9 +82,10 @@ def decode_lines(facts: DataFrame, route: str = LINE_ROUTE) -> DataFrame:
     ``sku_num`` is 0 when absent or not an integer; amounts are 0 when absent or not
     numeric. Lines without an integer ``id`` are dropped.
     """
-    d = F.from_json(F.col("data"), schemas.ORDER_DETAIL_DATA)
+    routed = facts.where(F.col("route") == route).select("seq", "arrived_at", "data")
+    d = F.col("row")
     return (
-        facts.where(F.col("route") == route)
+        evaluated_once(routed, row=F.from_json(F.col("data"), schemas.ORDER_DETAIL_DATA))
         .select(
             "seq", "arrived_at",
             integer_or_null(d["id"]).alias("id"),

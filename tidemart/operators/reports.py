@@ -197,7 +197,7 @@ def visit_summary(pages: DataFrame) -> DataFrame:
     placed = views.withColumn("latest", F.max("entry").over(so_far)).join(hours, ["mid", "hour"])
     visits = placed.withColumn("start_ts", F.coalesce("latest", "carried")).where(F.col("start_ts").isNotNull())
     return visits.groupBy("mid", "start_ts").agg(
-        F.max("ts").alias("end_ts"), F.count(F.lit(1)).alias("pages"), F.sum("during_time").alias("during_ms")
+        F.max("ts").alias("end_ts"), F.count(F.lit(1)).alias("pages"), F.sum(F.col("during_time").cast("decimal(20,0)")).try_cast("bigint").alias("during_ms")
     ).withColumn("bounced", F.col("pages") == 1)
 
 

@@ -441,8 +441,42 @@ SELECT id, {_int("(data::JSON->>'$.spu_id')")} AS spu_id, {_int("(data::JSON->>'
        {_int("(data::JSON->>'$.tm_id')")} AS tm_id, TRY_CAST(data::JSON->>'$.price' AS DECIMAL(18,2)) AS price,
        data::JSON->>'$.sku_name' AS sku_name
 FROM cdc_dimensions WHERE table_name = 'sku_info'""")
+ORDER_LIFECYCLE_JOB = _with(_CHANGES[:6] + [
+    ("rows", f"""
+SELECT route, seq, {_int("(data::JSON->>'$.id')")} AS id, {_int("(data::JSON->>'$.order_id')")} AS order_id,
+       {_int("(data::JSON->>'$.user_id')")} AS user_id, data::JSON->>'$.order_status' AS order_status,
+       {_money0("(data::JSON->>'$.total_amount')")} AS total_amount,
+       CASE WHEN {_dt_date("(data::JSON->>'$.operate_time')")} IS NOT NULL THEN data::JSON->>'$.operate_time' ELSE '' END AS changed_at
+FROM cdc_facts WHERE {_int("(data::JSON->>'$.id')")} IS NOT NULL"""),
+    ("current_orders", """
+SELECT * FROM (SELECT *, route LIKE '%\\_D\\_1018' ESCAPE '\\' AS deleted FROM rows WHERE route LIKE 'DWD_ORDER_INFO_%')
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY changed_at DESC, deleted DESC, seq DESC) = 1"""),
+    ("money", """
+SELECT * FROM rows WHERE route IN ('DWD_PAYMENT_INFO_I_1018', 'DWD_REFUND_PAYMENT_I_1018')
+QUALIFY row_number() OVER (PARTITION BY route, id ORDER BY seq) = 1"""),
+    ("sums", """
+SELECT order_id, sum(total_amount) FILTER (WHERE route LIKE '%PAYMENT_INFO%') AS paid,
+       sum(total_amount) FILTER (WHERE route LIKE '%REFUND%') AS refunded FROM money GROUP BY order_id"""),
+], """
+SELECT o.id AS order_id, o.user_id, o.order_status, o.total_amount, o.deleted,
+       CAST(COALESCE(paid, 0) AS DECIMAL(28,2)) AS paid_amount, CAST(COALESCE(refunded, 0) AS DECIMAL(28,2)) AS refunded_amount
+FROM current_orders o LEFT JOIN sums s ON o.id = s.order_id""")
+SKU_PERFORMANCE_JOB = _with(_LOG[:3] + _CHANGES + [
+    ("shown", "SELECT ts, unnest(CAST(j->'$.displays' AS JSON[])) AS d FROM log_pages WHERE json_type(j, '$.displays') = 'ARRAY'"),
+    ("done", "SELECT ts, unnest(CAST(j->'$.actions' AS JSON[])) AS a FROM log_pages WHERE json_type(j, '$.actions') = 'ARRAY'"),
+    ("events", f"""
+SELECT {_utc_date('ts')} AS day, d->>'$.item' AS sku_id, 1 AS i, 0 AS v, 0 AS c, 0 AS l, 0 AS q, 0 AS m FROM shown WHERE d->>'$.item_type' = 'sku_id'
+UNION ALL SELECT {_utc_date('ts')}, page_item, 0, 1, 0, 0, 0, 0 FROM log_pages WHERE page_id = 'good_detail' AND page_item_type = 'sku_id'
+UNION ALL SELECT {_utc_date('ts')}, a->>'$.item', 0, 0, 1, 0, 0, 0 FROM done WHERE a->>'$.action_id' = 'cart_add' AND a->>'$.item_type' = 'sku_id'
+UNION ALL SELECT create_date, CAST(sku_id AS VARCHAR), 0, 0, 0, 1, sku_num, split_total_amount FROM wide"""),
+], """
+SELECT day, sku_id, CAST(sum(i) AS BIGINT) AS impressions, CAST(sum(v) AS BIGINT) AS views, CAST(sum(c) AS BIGINT) AS cart_adds,
+       CAST(sum(l) AS BIGINT) AS order_lines, CAST(sum(q) AS BIGINT) AS quantity, CAST(sum(m) AS DECIMAL(28,2)) AS amount
+FROM events WHERE day IS NOT NULL AND sku_id IS NOT NULL GROUP BY day, sku_id""")
 
 QUERIES = {
+    "order_lifecycle_job": ORDER_LIFECYCLE_JOB,
+    "sku_performance_job": SKU_PERFORMANCE_JOB,
     "dau_realtime_report_requests": DAU_REALTIME_REPORT_REQUESTS,
     "device_retention": DEVICE_RETENTION,
     "visit_summary": VISIT_SUMMARY,

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tidemart import schemas
 from tidemart.functions.timefmt import as_date
 from tidemart.session import materialize
-from tidemart.operators import cdc, dau, dimensions, logs, orders, reports, search
+from tidemart.operators import cdc, dau, dimensions, logs, orders, products, reports, search
 from tidemart.sources import tables
 
 # Defaults of report parameters: the report day, the date ages are computed at, the
@@ -596,3 +596,9 @@ def action_funnel(spark: SparkSession, root: str) -> DataFrame:
     w = Warehouse(spark, root)
     actions = logs.log_actions(w.parsed_log)
     return reports.action_funnel(w.first_visits, actions, w.headers, reports.payments(w.facts))
+
+
+def sku_performance_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every product from impression to sale, per day."""
+    w = Warehouse(spark, root)
+    return products.product_days(w.parsed_log, w.wide)

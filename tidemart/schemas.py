@@ -67,8 +67,9 @@ LOG_RECORD = T.StructType([
     T.StructField("common", LOG_COMMON),
     T.StructField("ts", S),
     T.StructField("page", LOG_PAGE),
-    T.StructField("displays", T.ArrayType(LOG_DISPLAY)),
-    T.StructField("actions", T.ArrayType(LOG_ACTION)),
+    # Elements stay JSON text until they are read one by one: an odd one must not spoil the others.
+    T.StructField("displays", T.ArrayType(S)),
+    T.StructField("actions", T.ArrayType(S)),
     T.StructField("start", LOG_START),
     T.StructField("err", S),
 ])
@@ -80,16 +81,21 @@ CHANGE_ENVELOPE = T.StructType([
     T.StructField("data", S),
 ])
 
-ORDER_INFO_DATA = _strings(
-    "id", "user_id", "province_id", "order_status",
+
+def _with_amounts(*amounts: str, texts: tuple[str, ...]) -> T.StructType:
+    """Amounts are read as variants: as text, a long one would lose its cents."""
+    return T.StructType([*_strings(*texts).fields, *[T.StructField(n, T.VariantType()) for n in amounts]])
+
+
+ORDER_INFO_DATA = _with_amounts(
     "total_amount", "activity_reduce_amount", "coupon_reduce_amount", "original_total_amount",
     "feight_fee", "feight_fee_reduce",
-    "create_time", "operate_time", "expire_time", "refundable_time",
+    texts=("id", "user_id", "province_id", "order_status", "create_time", "operate_time", "expire_time", "refundable_time"),
 )
 
-ORDER_DETAIL_DATA = _strings(
-    "id", "order_id", "sku_id", "sku_name", "order_price", "sku_num", "create_time",
-    "split_total_amount", "split_activity_amount", "split_coupon_amount",
+ORDER_DETAIL_DATA = _with_amounts(
+    "order_price", "split_total_amount", "split_activity_amount", "split_coupon_amount",
+    texts=("id", "order_id", "sku_id", "sku_name", "sku_num", "create_time"),
 )
 
 USER_DATA = _strings("gender", "birthday")

@@ -49,7 +49,7 @@ JOIN_WINDOW, JOIN_DISORDER = "24 hours", "10 minutes"
 DimensionSource = Callable[[], DataFrame]
 
 
-def _start(stream: DataFrame, handler, checkpoint: str, name: str, once: bool) -> StreamingQuery:
+def start(stream: DataFrame, handler, checkpoint: str, name: str, once: bool) -> StreamingQuery:
     writer = (
         stream.writeStream.queryName(name)
         .foreachBatch(handler)
@@ -59,7 +59,7 @@ def _start(stream: DataFrame, handler, checkpoint: str, name: str, once: bool) -
     return writer.start()
 
 
-def _finish(query: StreamingQuery) -> None:
+def finish(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"stream {query.name} failed: {query.exception()}")
@@ -79,7 +79,7 @@ def split_log(raw_stream: DataFrame, out: str, checkpoint: str, once: bool = Tru
         records = logs.split_records(logs.parse_log(batch), with_rejects=True)
         write_topics(records, out, batch_id)
 
-    return _start(raw_stream, handle, checkpoint, "log_split", once)
+    return start(raw_stream, handle, checkpoint, "log_split", once)
 
 
 def split_counts(spark: SparkSession, out: str) -> DataFrame:
@@ -128,7 +128,7 @@ def route_changes(
         finally:
             routed.unpersist()
 
-    return _start(raw_stream, handle, checkpoint, "cdc_route", once)
+    return start(raw_stream, handle, checkpoint, "cdc_route", once)
 
 
 def stored_dimensions(spark: SparkSession, dims_table: str) -> DataFrame:
@@ -185,7 +185,7 @@ def build_dau(
         rows = dau.enrich_visits(batch_first_visits(batch), users, provinces)
         append_batch(rows.select(*schemas.DAU_WIDE_COLUMNS, "value"), table, "dt", batch_id)
 
-    return _start(raw_stream, handle, checkpoint, "dau", once)
+    return start(raw_stream, handle, checkpoint, "dau", once)
 
 
 def read_dau_table(spark: SparkSession, table: str) -> DataFrame:
@@ -220,7 +220,7 @@ def maintain_hour_counts(raw_stream: DataFrame, state_table: str, counts_table:
         (counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("dt").parquet(counts_table))
 
-    return _start(raw_stream, handle, checkpoint, "dau_hour_counts", once)
+    return start(raw_stream, handle, checkpoint, "dau_hour_counts", once)
 
 
 def keep_first_arrivals(raw_stream: DataFrame, table: str, checkpoint: str, once: bool = True) -> StreamingQuery:
@@ -233,7 +233,7 @@ def keep_first_arrivals(raw_stream: DataFrame, table: str, checkpoint: str, once
         first = keep_first(first, ["dt", "mid"], ["arrived_at", "value"], ["hr", "ts", "page_id", "user_id", "arrived_at", "value"])
         append_batch(first, table, "dt", batch_id)
 
-    return _start(raw_stream, handle, checkpoint, "dau_first_arrival", once)
+    return start(raw_stream, handle, checkpoint, "dau_first_arrival", once)
 
 
 # ---- wide orders ---------------------------------------------------------------------------
@@ -291,7 +291,7 @@ def build_order_wide(
         )
         append_batch(rows, table, "create_date", batch_id)
 
-    return _start(joined, handle, checkpoint, "order_wide", once)
+    return start(joined, handle, checkpoint, "order_wide", once)
 
 
 def _order_table_schema() -> T.StructType:
@@ -329,7 +329,7 @@ def _changes_dimensions(spark: SparkSession, root: str) -> DimensionSource:
 def log_split_job(spark: SparkSession, root: str) -> DataFrame:
     """Run the log split over the folder's app log; rows delivered per output."""
     run = new_run_dir(spark, "log_split")
-    _finish(split_log(streams.table_stream(spark, root, "app_log"), f"{run}/topics", f"{run}/checkpoint"))
+    finish(split_log(streams.table_stream(spark, root, "app_log"), f"{run}/topics", f"{run}/checkpoint"))
     return split_counts(spark, f"{run}/topics")
 
 
@@ -344,7 +344,7 @@ def log_fanout_write(spark: SparkSession, root: str) -> DataFrame:
 def cdc_route_job(spark: SparkSession, root: str) -> DataFrame:
     """Run change routing over the folder's change log; records per route."""
     run = new_run_dir(spark, "cdc_route")
-    _finish(route_changes(
+    finish(route_changes(
         streams.table_stream(spark, root, "db_changes"),
         lambda: tables.table_routes(spark, root),
         f"{run}/facts", f"{run}/dimensions", f"{run}/checkpoint",
@@ -354,7 +354,7 @@ def cdc_route_job(spark: SparkSession, root: str) -> DataFrame:
 
 def _run_dau(spark: SparkSession, root: str, as_of: dt.date) -> str:
     run = new_run_dir(spark, "dau")
-    _finish(build_dau(streams.table_stream(spark, root, "app_log"), _changes_dimensions(spark, root),
+    finish(build_dau(streams.table_stream(spark, root, "app_log"), _changes_dimensions(spark, root),
                       f"{run}/table", f"{run}/checkpoint", as_of))
     return f"{run}/table"
 
@@ -392,7 +392,7 @@ def scan_day(spark: SparkSession, table: str, schema: T.StructType, day: dt.date
 def dau_hour_counts_stream(spark: SparkSession, root: str) -> DataFrame:
     """Run the live hour counters over the folder's app log; the counts they hold."""
     run = new_run_dir(spark, "dau_hour_counts")
-    _finish(maintain_hour_counts(streams.table_stream(spark, root, "app_log"), f"{run}/state",
+    finish(maintain_hour_counts(streams.table_stream(spark, root, "app_log"), f"{run}/state",
                                  f"{run}/counts", f"{run}/checkpoint"))
     counts = read_table(spark, f"{run}/counts", "hr string, devices long, dt date")
     if counts is None:
@@ -403,7 +403,7 @@ def dau_hour_counts_stream(spark: SparkSession, root: str) -> DataFrame:
 def dau_first_arrival(spark: SparkSession, root: str) -> DataFrame:
     """Run the first-arrival stream over the folder's app log; the devices it kept."""
     run = new_run_dir(spark, "dau_first_arrival")
-    _finish(keep_first_arrivals(streams.table_stream(spark, root, "app_log"), f"{run}/table", f"{run}/checkpoint"))
+    finish(keep_first_arrivals(streams.table_stream(spark, root, "app_log"), f"{run}/table", f"{run}/checkpoint"))
     schema = "mid string, hr string, ts long, page_id string, user_id string, arrived_at timestamp, value string, dt date"
     stored = read_merged(spark, f"{run}/table", T.StructType.fromDDL(schema), ["dt", "mid"], ["arrived_at", "value"])
     if stored is None:
@@ -413,7 +413,7 @@ def dau_first_arrival(spark: SparkSession, root: str) -> DataFrame:
 
 def _run_orders(spark: SparkSession, root: str, as_of: dt.date) -> str:
     run = new_run_dir(spark, "order_wide")
-    _finish(build_order_wide(
+    finish(build_order_wide(
         streams.table_stream(spark, root, "db_changes"),
         tables.table_routes(spark, root),
         _changes_dimensions(spark, root),

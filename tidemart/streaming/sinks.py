@@ -69,13 +69,14 @@ def append_batch(batch: DataFrame, path: str, partition_column: str, batch_id: i
 
 
 def read_merged(
-    spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], order_by: Sequence[str], largest: bool = False
+    spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str], order_by: Sequence[str], largest: bool = False
 ) -> DataFrame | None:
     """The table that :func:`append_batch` keeps at ``path``, one row per ``keys``.
 
     Of rows that share a key, the one that sorts first by ``order_by`` (last with ``largest``)
     counts. Filters on the partition column and on keys reach the scan. None without a table.
     """
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     stored = read_table(spark, path, StructType([*schema.fields, StructField("batch", LongType())]))
     if stored is None:
         return None
