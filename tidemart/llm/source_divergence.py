@@ -9,7 +9,8 @@ for the others are the documents of their chunks told apart.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import defaultdict
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -19,13 +20,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemart.llm.bitmap import may_hold
+from tidemart.llm.tokens import small_batches
 from tidemart.session import materialize
 
 #: Runs of ASCII letters and of all characters beyond ASCII; none spans white space.
 TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: Distinct chunks of documents that a task gathers before it writes a block (some 200 MB).
-BLOCK = 2_000_000
+#: Chunks of texts that a task gathers before it writes a block (some 300 MB).
+BLOCK = 9_000_000
 #: Shares that one task compares at once, about: terms times sources.
 CELLS = 200_000
 #: Shares are in parts of this, and every count is raised by SMOOTH.
@@ -34,35 +36,39 @@ PARTS, SMOOTH = 1_000_000_000, 5
 _BLOCKS = "block bigint, lang string, chunk string, docs array<int>, sources array<string>, times array<bigint>"
 
 
-def _lists(keys: np.ndarray, n: int, values) -> pa.ListArray:
-    """Arrow lists 0 to n - 1 of ``values``, dealt out by ``keys``."""
-    offsets = np.concatenate(([0], np.cumsum(np.bincount(keys, minlength=n))))
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values).take(pa.array(np.argsort(keys, kind="stable"))))
-
-
 class _Block:
-    """Chunks of some documents of one language."""
+    """Chunks of some documents of one language, as numbers in the order in which they turn up."""
 
     def __init__(self):
-        self.found: list[bytes] = []  # the distinct chunks of one document after the other
-        self.sizes: list[int] = []
-        self.times: dict[str, Counter] = defaultdict(Counter)
+        self.chunks: dict[bytes, int] = defaultdict(count().__next__)
+        self.names: dict[str, int] = {}
+        self.texts: list[np.ndarray] = []
+        self.sources: list[int] = []
 
     def add(self, source: str, chunks: list[bytes]) -> int:
-        distinct = set(chunks)
-        self.found += distinct
-        self.sizes.append(len(distinct))
-        self.times[source].update(chunks)
-        return len(distinct)
+        self.texts.append(np.fromiter(map(self.chunks.__getitem__, chunks), np.int32, len(chunks)))
+        self.sources.append(self.names.setdefault(source, len(self.names)))
+        return len(chunks)
 
     def batch(self, number: int, lang: str) -> pa.RecordBatch:
-        at = {chunk: i for i, chunk in enumerate(dict.fromkeys(self.found))}
-        place = lambda chunks, n: np.fromiter(map(at.__getitem__, chunks), np.int64, n)
-        docs = _lists(place(self.found, len(self.found)), len(at), np.repeat(np.arange(len(self.sizes), dtype=np.int32), self.sizes))
-        keys = np.concatenate([place(counts, len(counts)) for counts in self.times.values()])
-        names = pa.DictionaryArray.from_arrays(np.repeat(np.arange(len(self.times), dtype=np.int32), [len(c) for c in self.times.values()]), list(self.times)).cast(pa.string())
-        times = np.concatenate([np.fromiter(counts.values(), np.int64, len(counts)) for counts in self.times.values()])
-        columns = [pa.array(np.full(len(at), number)), pa.array([lang] * len(at)), pa.array(list(at), pa.string()), docs, _lists(keys, len(at), names), _lists(keys, len(at), times)]
+        n, in_order = len(self.texts), np.argsort(self.sources, kind="stable")
+        place = np.empty(n, np.int64)
+        place[in_order] = np.arange(n)  # documents of one source get numbers in a row
+        words = np.concatenate(self.texts) * np.int64(n) + np.repeat(place, [len(text) for text in self.texts])
+        words.sort()
+        starts = np.flatnonzero(np.diff(words, prepend=-1))
+        chunk, doc = np.divmod(words[starts], n)
+        source = np.array(self.sources)[in_order][doc]
+        groups = np.flatnonzero(np.diff(chunk, prepend=-1) | np.diff(source, prepend=-1))
+        times = np.diff(starts[groups], append=len(words))
+
+        def lists(keys: np.ndarray, values: pa.Array) -> pa.ListArray:
+            ends = np.cumsum(np.bincount(keys, minlength=len(self.chunks)))
+            return pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), values)
+
+        names = pa.DictionaryArray.from_arrays(source[groups].astype(np.int32), list(self.names)).cast(pa.string())
+        columns = [pa.repeat(number, len(self.chunks)), pa.repeat(lang, len(self.chunks)), pa.array(list(self.chunks), pa.string())]
+        columns += [lists(chunk, pa.array(doc, pa.int32())), lists(chunk[groups], names), lists(chunk[groups], pa.array(times))]
         return pa.RecordBatch.from_arrays(columns, names=["block", "lang", "chunk", "docs", "sources", "times"])
 
 
@@ -71,10 +77,11 @@ def _factored(batches):
 
     def written():
         for lang, block in blocks.items():
-            whole = block.batch(number, lang)
-            yield from (whole.slice(at, 20_000) for at in range(0, len(whole), 20_000))
+            if block.chunks:
+                whole = block.batch(number, lang)
+                yield from (whole.slice(at, 20_000) for at in range(0, len(whole), 20_000))
 
-    for batch in batches:
+    for batch in small_batches(batches):
         for text, lang, source in zip(*(batch.column(c).to_pylist() for c in ("text", "lang", "source"))):
             size += blocks[lang].add(source, text.split())  # bytes are split at ASCII white space only
             if size > BLOCK:
