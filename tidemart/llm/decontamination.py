@@ -60,10 +60,11 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 13) -> D
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text; other columns are ignored.
     Null or empty texts have no words and no hits; an item with fewer words than ``window``
-    is one window; repeated rows are scanned and returned each.
+    is one window; an item without an id counts for hits but is not named; repeated rows are
+    scanned and returned each.
     """
     spark = docs.sparkSession
-    items = benchmark.select(F.col("item_id").cast("string"), "text").where("item_id is not null and text is not null")
+    items = benchmark.select(F.col("item_id").cast("string"), "text").where("text is not null")
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     parts = chars // PART_CHARS + 1
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -91,7 +92,7 @@ def _scanner(shared, last: bool):
                     hit |= np.frombuffer(before, bool)
                 n_words.append(n)
                 hits.append(int(hit.sum()) if last else hit.tobytes())
-                items.append(sorted(found.union(known)))
+                items.append(sorted(found.union(known) - {None}))
             if last:
                 state = {"n_words": pa.array(n_words, pa.int64()), "n_hit": pa.array(hits, pa.int64())}
             else:
@@ -108,6 +109,10 @@ def contaminated(n_hit: str = "n_hit", n_words: str = "n_words"):
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 13) -> DataFrame:
-    """``docs`` without contaminated documents; all columns and other rows stay as they are."""
-    hits = benchmark_hits(docs, benchmark, window).where(contaminated()).select("doc_id").distinct()
-    return docs.join(hits, docs["doc_id"].eqNullSafe(hits["doc_id"]), "left_anti")
+    """``docs`` without contaminated documents; all columns and other rows stay as they are.
+
+    Rows are judged by id and text together, so rows without an id are told apart by their texts.
+    """
+    texts = docs.select(F.xxhash64("doc_id", "text").alias("doc_id"), "text")
+    hits = benchmark_hits(texts, benchmark, window).where(contaminated()).select(F.col("doc_id").alias("key")).distinct()
+    return docs.join(hits, F.xxhash64(docs["doc_id"], docs["text"]) == hits["key"], "left_anti")

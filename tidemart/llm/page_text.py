@@ -22,6 +22,8 @@ MARKED = re.compile(
     r"(?<![a-z])(ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|popup|modal|newsletter|subscribe|comments?|repl(y|ies)|disqus|"
     r"nav|navbar|navigation|menu|breadcrumbs?|sidebar|header|footer|related|share|social|complementary|contentinfo)(?![a-z])"
 )
+#: Names that tell how an element is shown or what else the page has, not what the element is.
+STATE = re.compile(r"(has|have|with|without|no|is|show|hide)[-_].*|.*[-_](open|opened|closed|enabled|disabled|on|off|active|inactive|visible|hidden)")
 BLOCKS = set("address article blockquote body center dd details div dl dt figcaption figure h1 h2 h3 h4 h5 h6 hr html li main ol p pre section summary table tbody td tfoot th thead tr ul".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: What an opening tag ends if it is still open inside the nearest of the second set.
@@ -35,6 +37,12 @@ MARKUP = re.compile(
 NAMES = re.compile(r"""(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 
 
+def marked(attributes: str) -> bool:
+    """Whether a class, id or role among an element's attributes marks it as something else than main text."""
+    names = (name for found in NAMES.findall(attributes) for name in found.lower().strip("\"'").split())
+    return any(MARKED.search(name) and not STATE.fullmatch(name) for name in names)
+
+
 def parse(page: str) -> tuple[list[int], list[str], list[bool], list[tuple[int, str]]]:
     """Parents, tags and skip marks of the page's nodes, and its text as (node, text) in order.
 
@@ -64,8 +72,7 @@ def parse(page: str) -> tuple[list[int], list[str], list[bool], list[tuple[int,
         node = len(parent)
         parent.append(stack[-1])
         tag.append(name)
-        marked = name not in ("article", "main") and any(MARKED.search(found.lower()) for found in NAMES.findall(attributes or ""))
-        skip.append(skip[stack[-1]] or name in SKIPPED or marked)
+        skip.append(skip[stack[-1]] or name in SKIPPED or name not in ("article", "main") and marked(attributes or ""))
         if name not in VOID:
             stack.append(node)
         elif name == "br" and not skip[node]:
