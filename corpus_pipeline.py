@@ -17,10 +17,14 @@ from tidemart.session import materialize
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the toxicity model, trained on the folder's labels, does not reject."""
-    scores = toxicity.train(docs, table(spark, folder, "labels")).score(docs)
-    toxic = scores.where(F.col("score") >= 0.5).select("doc_id").distinct()
-    return docs.join(toxic, docs["doc_id"].eqNullSafe(toxic["doc_id"]), "left_anti")
+    """Documents that the toxicity model, trained on the folder's labels, does not reject.
+
+    Rows are judged by id and text together; null texts count as empty and stay.
+    """
+    texts = docs.select(F.xxhash64("doc_id", "text").alias("doc_id"), "text")
+    scores = toxicity.train(docs, table(spark, folder, "labels")).score(texts)
+    toxic = scores.where(F.col("score") >= 0.5).select(F.col("doc_id").alias("key")).distinct()
+    return docs.join(toxic, F.xxhash64(docs["doc_id"], docs["text"]) == toxic["key"], "left_anti")
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
