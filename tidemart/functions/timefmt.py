@@ -53,6 +53,13 @@ def datetime_hour(text: Column) -> Column:
     return F.when(ok, F.substring(text, 12, 2))
 
 
+def datetime_ms(text: Column) -> Column:
+    """Epoch milliseconds of a ``yyyy-MM-dd HH:mm:ss`` text read as UTC; null if it does not read."""
+    part = lambda start: F.substring(text, start, 2).try_cast(T.LongType())
+    seconds = part(12) * 3600 + part(15) * 60 + part(18)
+    return F.unix_date(datetime_date(text)).cast(T.LongType()) * MS_PER_DAY + seconds * 1000
+
+
 def completed_years(birthday: Column, as_of: Column) -> Column:
     """Age in completed years: a 29 February birthday is reached on 1 March in other years."""
     before = (F.month(as_of) * 100 + F.dayofmonth(as_of)) < (F.month(birthday) * 100 + F.dayofmonth(birthday))

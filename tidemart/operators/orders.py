@@ -206,3 +206,23 @@ def late_arrivals(
         .join(line_at, unmatched["detail_id"] == line_at["id"], "inner")
         .select("detail_id", "order_id", F.when(gap >= 0, F.floor(gap)).otherwise(F.ceil(gap)).cast(T.LongType()).alias("gap_seconds"))
     )
+
+
+def reconcile(headers: DataFrame, wide: DataFrame, late: DataFrame) -> DataFrame:
+    """Orders whose lines in the wide order table do not add up to the header's amount.
+
+    ``headers`` holds one enriched row per order and ``late`` the lines that arrived too late to be
+    joined (:func:`late_arrivals`). Amounts are without freight. ``gap`` is positive when the table
+    lacks money; an order without stored lines lacks all of it.
+    """
+    exact = lambda amount: amount.cast("decimal(28,2)")
+    stored = wide.groupBy("order_id").agg(F.sum("split_total_amount").alias("stored"), F.count(F.lit(1)).alias("stored_lines"))
+    missed = late.groupBy("order_id").agg(F.count(F.lit(1)).alias("late_lines"))
+    due = exact(F.col("original_total_amount")) - F.col("activity_reduce_amount") - F.col("coupon_reduce_amount")
+    orders = headers.select(F.col("id").alias("order_id"), "create_date", exact(due).alias("header_amount"))
+    amounts = orders.join(stored, "order_id", "left").join(missed, "order_id", "left").select(
+        *orders.columns, exact(F.coalesce("stored", F.lit(0))).alias("stored_amount"),
+        *[F.coalesce(c, F.lit(0)).cast(T.LongType()).alias(c) for c in ("stored_lines", "late_lines")],
+    )
+    gap = exact(F.col("header_amount") - F.col("stored_amount"))
+    return amounts.select("order_id", "create_date", "header_amount", "stored_amount", gap.alias("gap"), "stored_lines", "late_lines").where("gap != 0")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tidemart import schemas
 from tidemart.functions.timefmt import utc_date
 from tidemart.operators.logs import elements
+from tidemart.session import materialize
 
 #: Measures of the app log, in order.
 LOG_MEASURES = ["impressions", "views", "cart_adds"]
@@ -54,3 +55,21 @@ def product_days(parsed: DataFrame, wide: DataFrame) -> DataFrame:
     return measures.groupBy("day", "sku_id").agg(
         *[F.sum(name).alias(name) for name in (*LOG_MEASURES, "order_lines", "quantity")], F.sum("amount").cast(amount).alias("amount")
     )
+
+
+def bought_together(wide: DataFrame) -> DataFrame:
+    """Pairs of products that share an order, with ``lift``: how much more often than by chance.
+
+    A product counts once per order, however many lines it has. An order of n products gives
+    n(n-1)/2 pairs; they are joined, never gathered, so a very large order is split over tasks.
+    """
+    baskets = materialize(wide.where(F.col("sku_id").isNotNull()).select("order_id", "sku_id").distinct())
+    side = lambda name: baskets.select("order_id", F.col("sku_id").alias(f"sku_{name}"))
+    pairs = side("a").join(side("b"), "order_id").where("sku_a < sku_b").groupBy("sku_a", "sku_b").agg(F.count(F.lit(1)).alias("orders"))
+    sold = baskets.groupBy("sku_id").agg(F.count(F.lit(1)).alias("orders"))
+    totals = lambda name: sold.select(F.col("sku_id").alias(f"sku_{name}"), F.col("orders").alias(f"orders_{name}"))
+    every = baskets.select("order_id").distinct().count()
+    lift = F.col("orders") * F.lit(float(every)) / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return pairs.join(totals("a"), "sku_a").join(totals("b"), "sku_b").select(
+        "sku_a", "sku_b", "orders", "orders_a", "orders_b", lift.alias("lift")
+    )

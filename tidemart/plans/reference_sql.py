@@ -474,7 +474,83 @@ SELECT day, sku_id, CAST(sum(i) AS BIGINT) AS impressions, CAST(sum(v) AS BIGINT
        CAST(sum(l) AS BIGINT) AS order_lines, CAST(sum(q) AS BIGINT) AS quantity, CAST(sum(m) AS DECIMAL(28,2)) AS amount
 FROM events WHERE day IS NOT NULL AND sku_id IS NOT NULL GROUP BY day, sku_id""")
 
+ORDER_EXPIRY_JOB = _with(_CHANGES + [
+    ("waiting", """
+SELECT 'header' AS side, h.id, h.id AS order_id, (SELECT max(arrived_at) FROM header_copies c WHERE c.id = h.id) AS seen_at,
+       h.id IN (SELECT order_id FROM wide) AS matched FROM headers h
+UNION ALL SELECT 'line', l.id, l.order_id, (SELECT max(arrived_at) FROM line_copies c WHERE c.id = l.id),
+       l.id IN (SELECT detail_id FROM wide) FROM lines l"""),
+], """
+SELECT side, id, order_id, seen_at + INTERVAL 24 HOUR AS expired_at FROM waiting
+WHERE NOT matched AND seen_at + INTERVAL 24 HOUR < (SELECT max(arrived_at) FROM db_changes)""")
+DAU_INTAKE_JOB = _with(_LOG[:4] + [
+    ("timed_entries", f"SELECT mid, arrived_at, {_utc_date('ts')} AS dt FROM entry_pages"),
+    ("firsts", "SELECT min(arrived_at) AS arrived_at FROM timed_entries WHERE arrived_at < dt + INTERVAL 2 DAY GROUP BY dt, mid"),
+    ("counts", """
+SELECT arrived_at, 1 AS r, CAST(status = 'ok' AND has_page AS INTEGER) AS p, 0 AS e, 0 AS f, 0 AS l FROM log_class
+UNION ALL SELECT arrived_at, 0, 0, 1, 0, CAST(arrived_at >= dt + INTERVAL 2 DAY AS INTEGER) FROM timed_entries
+UNION ALL SELECT arrived_at, 0, 0, 0, 1, 0 FROM firsts"""),
+], """
+SELECT date_trunc('hour', arrived_at) AS arrival_hour, CAST(sum(r) AS BIGINT) AS records, CAST(sum(p) AS BIGINT) AS page_views,
+       CAST(sum(e) AS BIGINT) AS entries, CAST(sum(f) AS BIGINT) AS first_visits, CAST(sum(l) AS BIGINT) AS too_late
+FROM counts GROUP BY 1""")
+DIMENSION_HISTORY_JOB = _with(_CHANGES[:7] + [
+    ("counted", """
+SELECT *, op = 'D' AS deleted FROM dim_changes
+QUALIFY COALESCE(arrived_at < min(arrived_at) OVER (PARTITION BY table_name, id ORDER BY seq DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true)"""),
+    ("begun", """
+SELECT * FROM counted WINDOW w AS (PARTITION BY table_name, id ORDER BY seq)
+QUALIFY lag(data) OVER w IS NULL OR lag(data) OVER w <> data OR lag(deleted) OVER w <> deleted"""),
+], """
+SELECT table_name, id, arrived_at AS valid_from, lead(arrived_at) OVER (PARTITION BY table_name, id ORDER BY seq) AS valid_to, deleted, data FROM begun""")
+ORDER_ATTRIBUTION = _with(_LOG[:3] + _CHANGES + [
+    ("placed", f"""
+SELECT id, user_id, total_amount, CASE WHEN {_dt_date('create_time')} IS NOT NULL
+       THEN epoch_ms(TRY_STRPTIME(create_time, '%Y-%m-%d %H:%M:%S')) END AS at FROM headers"""),
+], """
+SELECT o.id AS order_id, o.user_id, o.total_amount, p.mid, p.channel, p.ts AS page_ts
+FROM placed o LEFT JOIN log_pages p ON p.user_id = CAST(o.user_id AS VARCHAR) AND p.ts <= o.at
+QUALIFY row_number() OVER (PARTITION BY o.id ORDER BY p.ts DESC NULLS LAST, p.value) = 1""")
+ORDER_RECONCILIATION = _with(_CHANGES + [
+    ("late", "SELECT l.order_id FROM lines l JOIN headers h ON l.order_id = h.id WHERE l.id NOT IN (SELECT detail_id FROM matched_lines)"),
+    ("sums", """
+SELECT id AS order_id, create_date, CAST(original_total_amount - activity_reduce_amount - coupon_reduce_amount AS DECIMAL(28,2)) AS header_amount,
+       CAST(COALESCE((SELECT sum(split_total_amount) FROM wide w WHERE w.order_id = e.id), 0) AS DECIMAL(28,2)) AS stored_amount,
+       (SELECT count(*) FROM wide w WHERE w.order_id = e.id) AS stored_lines, (SELECT count(*) FROM late WHERE late.order_id = e.id) AS late_lines
+FROM order_enrich e"""),
+], """
+SELECT order_id, create_date, header_amount, stored_amount, header_amount - stored_amount AS gap, stored_lines, late_lines
+FROM sums WHERE header_amount <> stored_amount""")
+APP_ERROR_ISSUES = _with(_LOG[:2] + [
+    ("devices", "SELECT *, j->>'$.common.vc' AS version_code, nullif(mid, '') AS device FROM log_class WHERE status IN ('ok', 'error')"),
+    ("issues", """
+SELECT *, CASE WHEN json_type(j, '$.err.msg') = 'VARCHAR' THEN regexp_replace(
+         array_to_string(string_split(j->>'$.err.msg', chr(10))[1:2], chr(10)), '[0-9]+', '#', 'g') END AS issue
+FROM devices WHERE status = 'error'"""),
+], """
+SELECT issue, version_code, count(*) AS errors, count(DISTINCT device) AS devices,
+       (SELECT count(DISTINCT device) FROM devices d WHERE d.version_code IS NOT DISTINCT FROM i.version_code) AS version_devices,
+       min(ts) AS first_ts, max(ts) AS last_ts
+FROM issues i GROUP BY issue, version_code""")
+BOUGHT_TOGETHER = _with(_CHANGES + [
+    ("baskets", "SELECT DISTINCT order_id, sku_id FROM wide WHERE sku_id IS NOT NULL"),
+    ("sold", "SELECT sku_id, count(*) AS n FROM baskets GROUP BY sku_id"),
+    ("pairs", """
+SELECT a.sku_id AS sku_a, b.sku_id AS sku_b, count(*) AS orders
+FROM baskets a JOIN baskets b ON a.order_id = b.order_id AND a.sku_id < b.sku_id GROUP BY 1, 2"""),
+], """
+SELECT sku_a, sku_b, orders, a.n AS orders_a, b.n AS orders_b,
+       CAST(orders AS DOUBLE) * (SELECT count(DISTINCT order_id) FROM baskets) / (CAST(a.n AS DOUBLE) * b.n) AS lift
+FROM pairs JOIN sold a ON a.sku_id = sku_a JOIN sold b ON b.sku_id = sku_b""")
+
 QUERIES = {
+    "order_expiry_job": ORDER_EXPIRY_JOB,
+    "dau_intake_job": DAU_INTAKE_JOB,
+    "dimension_history_job": DIMENSION_HISTORY_JOB,
+    "order_attribution": ORDER_ATTRIBUTION,
+    "order_reconciliation": ORDER_RECONCILIATION,
+    "app_error_issues": APP_ERROR_ISSUES,
+    "bought_together": BOUGHT_TOGETHER,
     "order_lifecycle_job": ORDER_LIFECYCLE_JOB,
     "sku_performance_job": SKU_PERFORMANCE_JOB,
     "dau_realtime_report_requests": DAU_REALTIME_REPORT_REQUESTS,

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tidemart import schemas
 from tidemart.functions.timefmt import as_date
 from tidemart.session import materialize
-from tidemart.operators import cdc, dau, dimensions, logs, orders, products, reports, search
+from tidemart.operators import attribution, cdc, dau, dimensions, issues, logs, orders, products, reports, search
 from tidemart.sources import tables
 
 # Defaults of report parameters: the report day, the date ages are computed at, the
@@ -602,3 +602,26 @@ def sku_performance_job(spark: SparkSession, root: str) -> DataFrame:
     """Every product from impression to sale, per day."""
     w = Warehouse(spark, root)
     return products.product_days(w.parsed_log, w.wide)
+
+
+def order_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Every order with the channel and device of its buyer's last page view before it."""
+    w = Warehouse(spark, root)
+    return attribution.credited_orders(w.headers, w.pages)
+
+
+def order_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Orders whose stored lines do not add up to the header's amount."""
+    w = Warehouse(spark, root)
+    late = orders.late_arrivals(w.lines, w.line_copies, w.header_copies, w.matched_line_ids)
+    return orders.reconcile(w.enriched_headers, w.wide, late)
+
+
+def app_error_issues(spark: SparkSession, root: str) -> DataFrame:
+    """Issues of the app per version, with the devices they hit."""
+    return issues.error_issues(Warehouse(spark, root).parsed_log)
+
+
+def bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Products that are bought in the same order, and how much more often than by chance."""
+    return products.bought_together(Warehouse(spark, root).wide)
