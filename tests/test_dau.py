@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+from pyspark.sql import functions as F
+
 from tests.helpers import ROUTES, at, change, log, ms, write_folder
 from tidemart.plans import warehouse
 from tidemart.sources import streams
@@ -121,3 +123,12 @@ def test_clocks_far_off_do_not_stop_the_count(spark, scratch):
 
 def test_day_scan_missing_day_gives_no_rows(spark, scratch):
     assert jobs.scan_day(spark, f"{scratch}/nothing", "mid string, dt date", DAY).count() == 0
+
+
+def test_compaction_bounds_the_files_of_a_day(spark, scratch):
+    rows = spark.range(1000).selectExpr("id AS mid", "CASE WHEN id < 900 THEN 'hot' WHEN id < 990 THEN 'calm' END AS dt").repartition(8)
+    compact(rows, f"{scratch}/merged", "dt", rows_per_file=100)
+    stored = spark.read.parquet(f"{scratch}/merged").selectExpr("dt", "mid", "_metadata.file_path AS file")
+    found = {r.dt: (r.n, r.files) for r in stored.groupBy("dt").agg(F.count_distinct("mid").alias("n"), F.count_distinct("file").alias("files")).collect()}
+    assert stored.count() == 1000 and {dt: n for dt, (n, _) in found.items()} == {"hot": 900, "calm": 90, None: 10}
+    assert found["hot"][1] <= 9 and found["calm"][1] == found[None][1] == 1

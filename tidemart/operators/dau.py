@@ -29,16 +29,17 @@ def entry_pages(pages: DataFrame) -> DataFrame:
     return pages.where(F.col("last_page_id").isNull())
 
 
-def daily_first_visit(entries: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+def daily_first_visit(entries: DataFrame, extra: tuple[str, ...] = (), per: tuple[str, ...] = ()) -> DataFrame:
     """One row per (dt, mid): the earliest entry by ``ts``, ties by the raw ``value``.
 
     ``entries`` are entry pages carrying the raw ``value``; ``extra`` names further input
-    columns to keep (for example ``arrived_at``).
+    columns to keep (for example ``arrived_at``), and ``per`` columns that have first visits of
+    their own (for example a batch).
     """
     keyed = with_day_hour(entries).drop("hr")
-    best = keep_first(keyed, ["dt", "mid"], ["ts", "value"], _VISIT_VALUES + list(extra))
+    best = keep_first(keyed, [*per, "dt", "mid"], ["ts", "value"], _VISIT_VALUES + list(extra))
     return best.withColumn("hr", utc_hour(F.col("ts"))).select(
-        *schemas.FIRST_VISIT_COLUMNS, *extra
+        *schemas.FIRST_VISIT_COLUMNS, *extra, *per
     )
 
 

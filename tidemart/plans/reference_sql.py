@@ -503,6 +503,9 @@ SELECT * FROM counted WINDOW w AS (PARTITION BY table_name, id ORDER BY seq)
 QUALIFY lag(data) OVER w IS NULL OR lag(data) OVER w <> data OR lag(deleted) OVER w <> deleted"""),
 ], """
 SELECT table_name, id, arrived_at AS valid_from, lead(arrived_at) OVER (PARTITION BY table_name, id ORDER BY seq) AS valid_to, deleted, data FROM begun""")
+TABLE_COMPACTION_JOB = _with(_LOG + _CHANGES + [
+    ("stored", "SELECT 'dau' AS table_name, dt AS day FROM first_visit UNION ALL SELECT 'order_wide', create_date FROM wide"),
+], "SELECT table_name, day, count(*) AS rows, CAST(ceil(count(*) / 1000000.0) AS BIGINT) AS files FROM stored GROUP BY table_name, day")
 ORDER_ATTRIBUTION = _with(_LOG[:3] + _CHANGES + [
     ("placed", f"""
 SELECT id, user_id, total_amount, CASE WHEN {_dt_date('create_time')} IS NOT NULL
@@ -547,6 +550,7 @@ QUERIES = {
     "order_expiry_job": ORDER_EXPIRY_JOB,
     "dau_intake_job": DAU_INTAKE_JOB,
     "dimension_history_job": DIMENSION_HISTORY_JOB,
+    "table_compaction_job": TABLE_COMPACTION_JOB,
     "order_attribution": ORDER_ATTRIBUTION,
     "order_reconciliation": ORDER_RECONCILIATION,
     "app_error_issues": APP_ERROR_ISSUES,

@@ -150,7 +150,7 @@ def route_counts(spark: SparkSession, facts_out: str, dims_table: str) -> DataFr
 
 # ---- DAU -----------------------------------------------------------------------------------
 
-def _dau_table_schema() -> T.StructType:
+def dau_table_schema() -> T.StructType:
     fields = []
     for c in schemas.DAU_WIDE_COLUMNS:
         kind = {"during_time": T.LongType(), "user_age": T.IntegerType(), "dt": T.DateType(), "ts": T.LongType()}
@@ -189,9 +189,9 @@ def build_dau(
 
 
 def read_dau_table(spark: SparkSession, table: str) -> DataFrame:
-    stored = read_merged(spark, table, _dau_table_schema(), ["dt", "mid"], ["ts", "value"])
+    stored = read_merged(spark, table, dau_table_schema(), ["dt", "mid"], ["ts", "value"])
     if stored is None:
-        stored = spark.createDataFrame([], _dau_table_schema())
+        stored = spark.createDataFrame([], dau_table_schema())
     return stored.select(*schemas.DAU_WIDE_COLUMNS)
 
 
@@ -245,6 +245,43 @@ def order_insert_streams(changes_stream: DataFrame, routes: DataFrame) -> tuple[
     return orders.decode_headers(facts), orders.decode_lines(facts)
 
 
+def order_pairs(headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """Copies of headers (columns ``h_*``) and lines (``l_*``) that arrived within 24 hours of each other.
+
+    Both may be streams or tables.
+    """
+    h = headers.withWatermark("arrived_at", JOIN_DISORDER).select(
+        *[F.col(c).alias(f"h_{c}") for c in headers.columns]
+    )
+    ln = lines.withWatermark("arrived_at", JOIN_DISORDER).select(
+        *[F.col(c).alias(f"l_{c}") for c in lines.columns]
+    )
+    window = F.expr(f"INTERVAL {JOIN_WINDOW}")
+    return ln.join(
+        h,
+        (ln["l_order_id"] == h["h_id"])
+        & (ln["l_arrived_at"] >= h["h_arrived_at"] - window)
+        & (ln["l_arrived_at"] <= h["h_arrived_at"] + window),
+        "inner",
+    )
+
+
+def paired_orders(pairs: DataFrame, users: DataFrame, provinces: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
+    """Enriched wide order rows from :func:`order_pairs`, one per line (and ``per`` columns).
+
+    A line's row is its copy with the smallest ``seq``, joined to the header's.
+    """
+    keys = [*per, "l_id"]
+    first = keep_first(pairs, keys, ["l_seq", "h_seq"], [c for c in pairs.columns if c not in keys])
+    first = first.withColumnsRenamed({c: c[2:] for c in first.columns if c.startswith("h_")})
+    wide = orders.enrich_headers(first, users, provinces)
+    from_line = {"detail_id": "l_id", **{c: f"l_{c}" for c in orders.LINE_VALUES}}
+    return wide.select(
+        *[F.col(from_line.get(c, c)).alias(c) for c in schemas.ORDER_WIDE_COLUMNS],
+        F.col("l_seq").alias("line_seq"), F.col("seq").alias("header_seq"), *per,
+    )
+
+
 def build_order_wide(
     changes_stream: DataFrame,
     routes: DataFrame,
@@ -262,39 +299,17 @@ def build_order_wide(
     with the current dimensions and merged by ``detail_id`` into a table partitioned by
     the header's ``create_date``; copies of a line collapse to the smallest ``seq``.
     """
-    headers, lines = order_insert_streams(changes_stream, routes)
-    h = headers.withWatermark("arrived_at", JOIN_DISORDER).select(
-        *[F.col(c).alias(f"h_{c}") for c in headers.columns]
-    )
-    ln = lines.withWatermark("arrived_at", JOIN_DISORDER).select(
-        *[F.col(c).alias(f"l_{c}") for c in lines.columns]
-    )
-    window = F.expr(f"INTERVAL {JOIN_WINDOW}")
-    joined = ln.join(
-        h,
-        (ln["l_order_id"] == h["h_id"])
-        & (ln["l_arrived_at"] >= h["h_arrived_at"] - window)
-        & (ln["l_arrived_at"] <= h["h_arrived_at"] + window),
-        "inner",
-    )
+    pairs = order_pairs(*order_insert_streams(changes_stream, routes))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # One row per line: its copy with the smallest seq, joined to the header's.
-        pairs = keep_first(batch, ["l_id"], ["l_seq", "h_seq"], [c for c in batch.columns if c != "l_id"])
-        pairs = pairs.withColumnsRenamed({f"h_{c}": c for c in headers.columns})
         dims = dimension_source()
-        wide = orders.enrich_headers(pairs, dimensions.user_dim(dims, as_of), dimensions.province_dim(dims))
-        from_line = {"detail_id": "l_id", **{c: f"l_{c}" for c in orders.LINE_VALUES}}
-        rows = wide.select(
-            *[F.col(from_line.get(c, c)).alias(c) for c in schemas.ORDER_WIDE_COLUMNS],
-            F.col("l_seq").alias("line_seq"), F.col("seq").alias("header_seq"),
-        )
+        rows = paired_orders(batch, dimensions.user_dim(dims, as_of), dimensions.province_dim(dims))
         append_batch(rows, table, "create_date", batch_id)
 
-    return start(joined, handle, checkpoint, "order_wide", once)
+    return start(pairs, handle, checkpoint, "order_wide", once)
 
 
-def _order_table_schema() -> T.StructType:
+def order_table_schema() -> T.StructType:
     money = T.DecimalType(18, 2)
     kinds = {
         "detail_id": T.LongType(), "order_id": T.LongType(), "sku_id": T.LongType(), "sku_num": T.LongType(),
@@ -310,9 +325,9 @@ def _order_table_schema() -> T.StructType:
 
 
 def read_order_table(spark: SparkSession, table: str) -> DataFrame:
-    stored = read_merged(spark, table, _order_table_schema(), ["detail_id"], ["line_seq", "header_seq"])
+    stored = read_merged(spark, table, order_table_schema(), ["detail_id"], ["line_seq", "header_seq"])
     if stored is None:
-        stored = spark.createDataFrame([], _order_table_schema())
+        stored = spark.createDataFrame([], order_table_schema())
     return stored.select(*schemas.ORDER_WIDE_COLUMNS)
 
 
@@ -364,12 +379,6 @@ def dau_job(spark: SparkSession, root: str, as_of: dt.date = dt.date(2024, 2, 1)
     return read_dau_table(spark, _run_dau(spark, root, as_of))
 
 
-def dau_table_write(spark: SparkSession, root: str, as_of: dt.date = dt.date(2024, 2, 1)) -> DataFrame:
-    """The stored DAU table after merging the folder's app log (key columns)."""
-    return read_dau_table(spark, _run_dau(spark, root, as_of)).select(
-        "mid", "dt", "ts", "page_id", "user_gender", "province_name"
-    )
-
 
 def day_scan(spark: SparkSession, root: str, day: dt.date = dt.date(2024, 1, 15)) -> DataFrame:
     """Devices stored for ``day`` in a first-visit table partitioned by ``dt``."""
@@ -425,10 +434,3 @@ def _run_orders(spark: SparkSession, root: str, as_of: dt.date) -> str:
 def order_wide_job(spark: SparkSession, root: str, as_of: dt.date = dt.date(2024, 2, 1)) -> DataFrame:
     """Run the order join over the folder's change log; returns the wide order table."""
     return read_order_table(spark, _run_orders(spark, root, as_of))
-
-
-def order_table_write(spark: SparkSession, root: str, as_of: dt.date = dt.date(2024, 2, 1)) -> DataFrame:
-    """The stored wide order table (key columns) after the order join has run."""
-    return read_order_table(spark, _run_orders(spark, root, as_of)).select(
-        "detail_id", "create_date", "order_id", "split_total_amount"
-    )

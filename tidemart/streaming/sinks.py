@@ -54,13 +54,14 @@ def read_table(spark: SparkSession, path: str, schema) -> DataFrame | None:
         return None
 
 
-def append_batch(batch: DataFrame, path: str, partition_column: str, batch_id: int) -> None:
+def append_batch(batch: DataFrame, path: str, partition_column: str, batch_id: int | None = None) -> None:
     """Add the rows of one batch to the table at ``path``, partitioned by ``partition_column``.
 
-    A batch that is written again replaces exactly its own earlier rows.
+    A batch that is written again replaces exactly its own earlier rows. Without ``batch_id`` the
+    rows name their batches themselves, in a column ``batch``: that loads many batches at once.
     """
     (
-        batch.withColumn("batch", F.lit(batch_id).cast("long"))
+        batch.withColumn("batch", (F.col("batch") if batch_id is None else F.lit(batch_id)).cast("long"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_column, "batch")
@@ -84,10 +85,14 @@ def read_merged(
     return keep_first(stored, list(keys), list(order_by), columns, largest=largest).select(*schema.names)
 
 
-def compact(merged: DataFrame, path: str, partition_column: str) -> None:
-    """Write ``merged`` (rows of :func:`read_merged`) as a new table at ``path``.
+def compact(merged: DataFrame, path: str, partition_column: str, rows_per_file: int = 1_000_000) -> None:
+    """Write ``merged`` (rows of :func:`read_merged`) as a new table at ``path``, in few files.
 
-    The old table is only read. A job whose streams are stopped can go on with the new table
-    and its old checkpoint: later batches are merged with the compacted rows.
+    A partition of n rows gets at most n / ``rows_per_file`` files, rounded up; a large one is
+    written by several tasks. The old table is only read: its readers see every row once while
+    this runs, and it stays as it is if this stops. A job whose streams are stopped can go on with
+    the new table and its old checkpoint: later batches are merged with the compacted rows.
     """
-    append_batch(merged, path, partition_column, -1)
+    sizes = merged.groupBy(F.col(partition_column).alias("_part")).agg(F.ceil(F.count(F.lit(1)) / rows_per_file).alias("_files"))
+    placed = merged.join(sizes, merged[partition_column].eqNullSafe(sizes["_part"])).withColumn("_file", F.pmod(F.xxhash64(*merged.columns), "_files"))
+    append_batch(placed.repartition(partition_column, "_file").drop("_part", "_files", "_file"), path, partition_column, -1)
