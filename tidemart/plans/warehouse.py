@@ -398,8 +398,8 @@ def cdc_route(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cdc_facts(spark: SparkSession, root: str) -> DataFrame:
-    """Fact changes' data addressed to their per-table, per-operation stream."""
-    return Warehouse(spark, root).facts.select("seq", "route", "data")
+    """Fact changes' data delivered to a folder per table and operation, and read back from there."""
+    return materialize(Warehouse(spark, root).facts.select("seq", "route", "data"), partition_by="route")
 
 
 def cdc_dimensions(spark: SparkSession, root: str) -> DataFrame:

@@ -215,8 +215,11 @@ def maintain_hour_counts(raw_stream: DataFrame, state_table: str, counts_table:
         state = read_merged(batch.sparkSession, state_table, state_schema, ["dt", "mid"], ["ts", "value"])
         if state is None:
             return
-        touched = visits.select("dt").distinct()
-        counts = state.join(touched, state["dt"].eqNullSafe(touched["dt"]), "left_semi").groupBy("dt", "hr").agg(F.count(F.lit(1)).alias("devices"))
+        # The days of this batch come from its folders. Equality lets Spark skip all other days' files.
+        written = read_table(batch.sparkSession, state_table, "dt date, batch long")
+        days = written.where(F.col("batch") == batch_id).select("dt").distinct()
+        touched = state.join(days, "dt", "left_semi").unionByName(state.where(F.col("dt").isNull()))
+        counts = touched.groupBy("dt", "hr").agg(F.count(F.lit(1)).alias("devices"))
         (counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("dt").parquet(counts_table))
 
