@@ -30,10 +30,10 @@ def _arrival_day(arrived_at: Column) -> Column:
     return F.floor(F.unix_millis(arrived_at) / 86_400_000)
 
 
-def load_visits(w: Warehouse, table: str, days: Column = F.lit(True)) -> None:
+def load_visits(w: Warehouse, table: str, days: str = "true") -> None:
     """Load the active device table with the app log's entries, one batch per day of arrival.
 
-    ``days`` is a condition on ``batch``, the day's number since 1970, to load only some.
+    ``days`` is a SQL condition on ``batch``, the day's number since 1970, to load only some.
     """
     entries = w.entries.withColumn("batch", _arrival_day(F.col("arrived_at"))).where(days)
     visits = dau.daily_first_visit(entries, extra=("value",), per=("batch",))
@@ -41,7 +41,7 @@ def load_visits(w: Warehouse, table: str, days: Column = F.lit(True)) -> None:
     append_batch(rows.select(*schemas.DAU_WIDE_COLUMNS, "value", "batch"), table, "dt")
 
 
-def load_orders(w: Warehouse, table: str, days: Column = F.lit(True)) -> None:
+def load_orders(w: Warehouse, table: str, days: str = "true") -> None:
     """Load the wide order table; a line is in the batch of the day on which it met its header."""
     met = F.greatest("l_arrived_at", "h_arrived_at")
     pairs = order_pairs(w.header_copies, w.line_copies).withColumn("batch", _arrival_day(met)).where(days)
@@ -50,7 +50,7 @@ def load_orders(w: Warehouse, table: str, days: Column = F.lit(True)) -> None:
 
 def _load_with_replay(load, w: Warehouse, table: str, day: dt.date) -> None:
     load(w, table)
-    load(w, table, F.col("batch") == (day - dt.date(1970, 1, 1)).days)
+    load(w, table, f"batch = {(day - dt.date(1970, 1, 1)).days}")
 
 
 def dau_table_write(spark: SparkSession, root: str, as_of: dt.date = AGES_AS_OF, replayed: dt.date = REPLAYED_DAY) -> DataFrame:
