@@ -188,6 +188,15 @@ def test_licences_are_told_apart(spark):
     assert found == {(1, "mit", True), (2, "apache", True)}
 
 
+def test_licences_are_found_without_the_word(spark):
+    stated = {1: "Distributed under GPL v3.", 2: "CC BY-SA 4.0", 3: "The software is provided as is, without warranty of any kind"}
+    # Made-up licences and other uses of the words have no family.
+    other = ["Licensed under the European Union Public Licence.", "Released under the Wombat Source License 1.1.", "They wait mit."]
+    rows = [*stated.items(), *enumerate(other, 4), *[(i, prose(30)) for i in range(10, 40)]]
+    found = {r.doc_id: r.family for r in license_scan.find_licenses(documents(spark, rows)).collect()}
+    assert found == {1: "gpl", 2: "cc-by-sa", 3: "mit"}
+
+
 def test_separators_are_found_across_blocks(spark, encoder):
     rows = [*ODD, *[(i, prose(i % 37)) for i in range(50)]]
     written = token_scan.write_flat(documents(spark, rows))
