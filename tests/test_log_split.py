@@ -124,6 +124,20 @@ def test_split_job_counts_survive_restart_and_match_batch(spark, scratch):
     assert warehouse.log_parse(spark, root).count() == len(rows)
 
 
+def write_plans(spark):
+    """Plans of the session's writes so far, the latest last."""
+    runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plans = [runs.apply(i).physicalPlanDescription() for i in range(runs.size())]
+    return [plan for plan in plans if "InsertIntoHadoopFsRelationCommand" in plan]
+
+
+def test_delivered_records_are_not_sorted(spark, scratch):
+    records = spark.createDataFrame([(f"t{i % 20}", str(i)) for i in range(100)], "topic string, value string")
+    write_topics(records, f"{scratch}/topics", 0)
+    assert "Sort" not in write_plans(spark)[-1]
+    assert sorted((r.topic, r.value) for r in read_topics(spark, f"{scratch}/topics").collect()) == sorted(map(tuple, records.collect()))
+
+
 def test_only_single_json_objects_are_read(spark, scratch):
     # Made-up records: text around or after an object, other quotes, and an indented error record.
     error = json.dumps({"err": {"error_code": 1, "msg": "a\nb"}}, indent=2)
