@@ -138,6 +138,12 @@ def test_delivered_records_are_not_sorted(spark, scratch):
     assert sorted((r.topic, r.value) for r in read_topics(spark, f"{scratch}/topics").collect()) == sorted(map(tuple, records.collect()))
 
 
+def test_split_job_does_not_sort_its_records(spark, scratch):
+    root = write_folder(spark, f"{scratch}/wh", app_log=[log("2024-01-15 10:00:00", CASES[c]) for c in sorted(CASES)])
+    jobs.finish(jobs.split_log(jobs.streams.table_stream(spark, root, "app_log"), f"{scratch}/topics", f"{scratch}/ckpt"))
+    assert "Sort" not in write_plans(spark)[-1]
+
+
 def test_only_single_json_objects_are_read(spark, scratch):
     # Made-up records: text around or after an object, other quotes, and an indented error record.
     error = json.dumps({"err": {"error_code": 1, "msg": "a\nb"}}, indent=2)
