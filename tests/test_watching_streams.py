@@ -94,6 +94,14 @@ def test_devices_are_remembered_across_batches_and_restarts(spark, scratch):
     assert intake(spark, f"{scratch}/whole", f"{scratch}/anew") == INTAKE
 
 
+def test_an_entry_read_out_of_order_counts_while_its_day_is_remembered(spark, scratch):
+    late = [entry("2024-01-10 10:00:00", "a", "2024-01-10 09:00:00"), entry("2024-01-10 08:00:00", "b", "2024-01-10 07:00:00")]
+    for row in late:
+        add(spark, f"{scratch}/log", [row], schemas.APP_LOG)
+        counts = intake(spark, f"{scratch}/log", scratch)
+    assert counts == {("2024-01-10 08:00:00", 1, 1, 1, 1, 0), ("2024-01-10 10:00:00", 1, 1, 1, 1, 0)}
+
+
 def province(seq, arrived, name, kind="update"):
     return change(seq, arrived, "base_province", kind, {"id": 7, "name": name})
 

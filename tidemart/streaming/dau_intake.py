@@ -7,15 +7,11 @@ the day's end; entries that arrive later are counted apart and give no first vis
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tidemart.functions.timefmt import utc_date
+from tidemart.functions.timefmt import MS_PER_DAY, utc_date
 from tidemart.operators import logs
 from tidemart.session import new_run_dir
 from tidemart.sources import streams
@@ -26,45 +22,32 @@ COUNTS = ["records", "page_views", "entries", "first_visits", "too_late"]
 HOURS = "arrival_day date, arrival_hour timestamp, " + ", ".join(f"{c} long" for c in COUNTS)
 
 
-def first_arrivals(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The arrival of a device's first entry of a day; nothing for a device that is remembered.
-
-    The key ends with the time (epoch ms) at which the day's devices are forgotten.
-    """
-    if state.hasTimedOut:
-        state.remove()
-        return
-    first = min(batch["arrived_at"].min() for batch in batches)
-    if not state.exists:
-        state.update((True,))
-        yield pd.DataFrame({"arrived_at": [first]})
-    state.setTimeoutTimestamp(int(key[2]))
-
-
 def intake(raw_stream: DataFrame, disorder: str) -> DataFrame:
     """``arrived_at`` and a 0 or 1 for each of :data:`COUNTS`, for records and for first visits."""
-    timed = raw_stream.withWatermark("arrived_at", disorder)
-    parsed = logs.parse_log(timed)
     is_page = (F.col("status") == "ok") & F.col("has_page")
     is_entry = is_page & F.col("rec.page.last_page_id").isNull()
     day = utc_date(F.col("ts"))
-    forgotten = (F.unix_date(day).cast("long") + 2) * F.lit(86_400_000)
-    late = F.coalesce(F.unix_millis("arrived_at") >= forgotten, F.lit(False))
+    forgotten = F.timestamp_millis((F.unix_date(day).cast("long") + 2) * F.lit(MS_PER_DAY))
+    late = F.coalesce(F.col("arrived_at") >= forgotten, F.lit(False))
     flag = lambda condition, name: condition.cast("long").alias(name)
+    parsed = logs.parse_log(raw_stream.withWatermark("arrived_at", disorder))
     records = parsed.select("arrived_at", flag(F.lit(True), "records"), flag(is_page, "page_views"), flag(is_entry, "entries"), flag(F.lit(False), "first_visits"), flag(is_entry & late, "too_late"))
 
-    in_time = parsed.where(is_entry & ~late & day.isNotNull()).select(day.alias("dt"), "mid", forgotten.alias("forgotten"), "arrived_at")
-    firsts = in_time.groupBy("dt", "mid", "forgotten").applyInPandasWithState(
-        first_arrivals, "arrived_at timestamp", "seen boolean", "append", GroupStateTimeout.EventTimeTimeout
-    )
+    # A day's devices are dropped once the watermark passes the time they are forgotten. Spark takes the
+    # lesser of both watermarks, so entries dated in the future do not move it on.
+    in_time = logs.parse_log(raw_stream).where(is_entry & ~late & day.isNotNull())
+    in_time = in_time.select("mid", forgotten.alias("forgotten"), "arrived_at", F.current_timestamp().alias("read_at")).withWatermark("forgotten", disorder)
+    # All rows of a batch have one current time: a device is new if its first batch is this one.
+    seen = in_time.groupBy("forgotten", "mid").agg(F.min(F.struct("read_at", "arrived_at")).alias("first"))
+    firsts = seen.where(F.col("first.read_at") == F.current_timestamp()).select(F.col("first.arrived_at").alias("arrived_at"))
     return records.unionByName(firsts.select("arrived_at", *[F.lit(int(c == "first_visits")).cast("long").alias(c) for c in COUNTS]))
 
 
 def watch_intake(raw_stream: DataFrame, table: str, checkpoint: str, disorder: str = JOIN_DISORDER, once: bool = True) -> StreamingQuery:
     """Add each batch's counts per hour of arrival to ``table``; see :func:`read_intake`.
 
-    Records may be read out of arrival order by ``disorder``; an entry read later than that gives
-    no first visit.
+    Records may be read out of arrival order by ``disorder``; an entry read later than that still
+    counts while its day's devices are remembered. The clock must not go back between batches.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -72,7 +55,7 @@ def watch_intake(raw_stream: DataFrame, table: str, checkpoint: str, disorder: s
         counts = batch.groupBy(hour.alias("arrival_hour")).agg(*[F.sum(c).alias(c) for c in COUNTS])
         append_batch(counts.withColumn("arrival_day", F.to_date("arrival_hour")), table, "arrival_day", batch_id)
 
-    return start(intake(raw_stream, disorder), handle, checkpoint, "dau_intake", once)
+    return start(intake(raw_stream, disorder), handle, checkpoint, "dau_intake", once, mode="update")
 
 
 def read_intake(spark: SparkSession, table: str) -> DataFrame:
